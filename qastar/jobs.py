@@ -231,6 +231,12 @@ def approx_answer_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return analyses.approx_answer_delay_quantiles(analyses.tag_answer_delays(s.question_tags, first))
 
 
+def tag_time_to_answer(spark: SparkSession, root: str) -> DataFrame:
+    s = deduped(spark, root)
+    first = analyses.time_to_first_answer(s.questions_latest, s.answers_latest)
+    return analyses.tag_time_to_answer(analyses.tag_answer_delays(s.question_tags, first))
+
+
 def approx_heavy_tags(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
     pairs = deduped(spark, root).question_tags
     return analyses.heavy_tags(pairs, pairs.count(), min_share)

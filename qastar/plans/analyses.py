@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from qastar.functions import day_of_week, days_between, hours_between
 from qastar.operators.dedup import first_by_key
+from qastar.operators.quantiles import exact_median_by_group
 
 
 def _share(part: F.Column, whole: F.Column) -> F.Column:
@@ -505,3 +506,21 @@ def heavy_tags(pairs: DataFrame, total_pairs: int, min_share: float = 0.01) -> D
     return counts.where(F.col("questions") >= F.lit(min_share * total_pairs)).select(
         "tag", (F.col("questions") / F.lit(float(total_pairs))).alias("share")
     )
+
+
+def tag_time_to_answer(delays: DataFrame) -> DataFrame:
+    """Per tag: answered questions, the exact median hours to first answer, and the share within a day.
+
+    The median is exact and distributed (see ``exact_median_by_group``), so
+    the most popular tag's delays are never gathered into one task.
+    """
+    within = F.count_if(F.col("hours_to_first_answer") <= 24).alias("__within")
+    med = exact_median_by_group(
+        delays, "tag", "hours_to_first_answer", extra_aggs={"__within": within}
+    )
+    return med.select(
+        "tag",
+        F.col("n").alias("answered"),
+        F.col("median").alias("median_hours"),
+        _share(F.col("__within"), F.col("n")).alias("within_24h_share"),
+    )

@@ -76,21 +76,30 @@ def dim_questions(silver_questions: DataFrame) -> DataFrame:
     return latest.select("question_id", "title", "question_url")
 
 
+# Ranking that picks a user's profile: latest access date, then latest join
+# date, then the smallest remaining attributes (NULLs last).
+def profile_order() -> list[F.Column]:
+    return [
+        F.col("last_access_dt").desc_nulls_last(),
+        F.col("join_dt").desc_nulls_last(),
+        *[F.col(c).asc_nulls_last() for c in ("display_name", "reputation", "location", "country_guess")],
+    ]
+
+
+PROFILE_COLUMNS = ["user_id", "display_name", "reputation", "location", "country_guess", "join_dt", "last_access_dt"]
+
+
+def latest_profile(users: DataFrame) -> DataFrame:
+    """One row per user: the profile ``profile_order`` ranks first (all columns kept)."""
+    return first_by_key(users, ["user_id"], profile_order())
+
+
 def dim_users(silver_users: DataFrame, as_of: dt.date, active_days: int = 90) -> DataFrame:
     """Latest profile per user (ranked by access date, then join date) with tenure and activity."""
-    cols = ["user_id", "display_name", "reputation", "location", "country_guess", "join_dt", "last_access_dt"]
-    latest = first_by_key(
-        silver_users.select(*cols),
-        ["user_id"],
-        [
-            F.col("last_access_dt").desc_nulls_last(),
-            F.col("join_dt").desc_nulls_last(),
-            *[F.col(c).asc_nulls_last() for c in ("display_name", "reputation", "location", "country_guess")],
-        ],
-    )
+    latest = latest_profile(silver_users.select(*PROFILE_COLUMNS))
     as_of_col = F.lit(as_of)
     return latest.select(
-        *cols,
+        *PROFILE_COLUMNS,
         F.lit(None).cast("string").alias("website_url_norm"),
         days_between(F.col("join_dt"), as_of_col).alias("tenure_days"),
         (days_between(F.col("last_access_dt"), as_of_col) <= active_days).alias("is_active_90d"),
