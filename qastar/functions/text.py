@@ -80,7 +80,6 @@ def split_literal(col: Column, sep: str) -> Column:
 
 
 def word_tokens(col: Column) -> Column:
-    """Lower-cased maximal runs of Unicode letters and digits, as an array."""
-    return F.filter(
-        F.split(F.lower(col), r"[^\p{L}\p{Nd}]+"), lambda t: t != F.lit("")
-    )
+    """The distinct maximal runs of Unicode letters and digits, lower-cased, as an array."""
+    runs = F.filter(F.split(col, r"[^\p{L}\p{Nd}]+"), lambda t: t != F.lit(""))
+    return F.array_distinct(F.transform(runs, F.lower))

@@ -237,6 +237,20 @@ def tag_time_to_answer(spark: SparkSession, root: str) -> DataFrame:
     return analyses.tag_time_to_answer(analyses.tag_answer_delays(s.question_tags, first))
 
 
+def near_duplicate_titles(spark: SparkSession, root: str, threshold: float = 0.8) -> DataFrame:
+    return analyses.near_duplicate_titles(deduped(spark, root).questions_latest, threshold)
+
+
+def tag_communities(spark: SparkSession, root: str, min_questions: int = 25) -> DataFrame:
+    pairs = deduped(spark, root).question_tags
+    return analyses.tag_communities(analyses.tag_cooccurrence(pairs), pairs, min_questions)
+
+
+def answerer_rank(spark: SparkSession, root: str) -> DataFrame:
+    s = deduped(spark, root)
+    return analyses.answerer_rank(s.questions_latest, s.answers_latest)
+
+
 def approx_heavy_tags(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
     pairs = deduped(spark, root).question_tags
     return analyses.heavy_tags(pairs, pairs.count(), min_share)

@@ -17,9 +17,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from qastar.functions import day_of_week, days_between, hours_between
+from qastar.functions import days_between, hours_between, word_tokens
 from qastar.operators.dedup import first_by_key
+from qastar.operators.graph import connected_components, pagerank
 from qastar.operators.quantiles import exact_median_by_group
+from qastar.operators.similarity import jaccard_pairs
 
 
 def _share(part: F.Column, whole: F.Column) -> F.Column:
@@ -524,3 +526,48 @@ def tag_time_to_answer(delays: DataFrame) -> DataFrame:
         F.col("median").alias("median_hours"),
         _share(F.col("__within"), F.col("n")).alias("within_24h_share"),
     )
+
+
+def near_duplicate_titles(questions: DataFrame, threshold: float = 0.8, min_tokens: int = 3) -> DataFrame:
+    """Pairs of different questions whose title word sets have Jaccard index >= threshold.
+
+    Titles with fewer than ``min_tokens`` distinct words are skipped. The
+    join is exact (prefix filtering plus verification), so no pair is missed.
+    """
+    titled = questions.where(F.col("title").isNotNull()).select(
+        "question_id", word_tokens(F.col("title")).alias("tokens")
+    ).where(F.size("tokens") >= min_tokens)
+    pairs = jaccard_pairs(titled, "question_id", "tokens", threshold)
+    return pairs.select(
+        F.col("id_a").alias("question_id_a"), F.col("id_b").alias("question_id_b"), "similarity"
+    )
+
+
+def tag_communities(cooccurrence: DataFrame, pairs: DataFrame, min_questions: int = 25) -> DataFrame:
+    """Connected components of tags linked by at least ``min_questions`` shared questions.
+
+    Every bridge tag is a node; a community is named by its smallest tag.
+    """
+    edges = cooccurrence.where(F.col("questions") >= min_questions).select(
+        F.col("tag_a").alias("src"), F.col("tag_b").alias("dst")
+    )
+    nodes = pairs.select(F.col("tag").alias("node")).distinct()
+    labels = connected_components(nodes, edges)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("tag"), F.col("component").alias("community"), "size"
+    )
+
+
+def answerer_rank(questions: DataFrame, answers: DataFrame, damping: float = 0.85) -> DataFrame:
+    """PageRank over asker -> answerer edges, weighted by the number of answers."""
+    askers = questions.where(F.col("asker_user_id").isNotNull()).select("question_id", "asker_user_id")
+    answered = answers.where(F.col("answerer_user_id").isNotNull()).select("question_id", "answerer_user_id")
+    edges = (
+        answered.join(askers, "question_id")
+        .where(F.col("asker_user_id") != F.col("answerer_user_id"))
+        .groupBy(F.col("asker_user_id").alias("src"), F.col("answerer_user_id").alias("dst"))
+        .agg(F.count(F.lit(1)).alias("weight"))
+    )
+    ranks = pagerank(edges, damping=damping, relative_tolerance=1e-5)
+    return ranks.select(F.col("node").alias("user_id"), "rank")
