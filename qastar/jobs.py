@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from qastar.options import SNAPSHOT_DATE, Options
-from qastar.plans import analyses, build, quality
+from qastar.plans import analyses, build, learning, quality
 from qastar.plans.star import StarSchema
 from qastar.session import prepare, work_path
 from qastar.sources.raw import RawTables
@@ -251,6 +251,23 @@ def answerer_rank(spark: SparkSession, root: str) -> DataFrame:
     return analyses.answerer_rank(s.questions_latest, s.answers_latest)
 
 
+# Questions created before this day train the learned jobs; later ones are scored.
+TRAIN_BEFORE = dt.date(2021, 1, 1)
+
+
+def answerability_model(spark: SparkSession, root: str) -> DataFrame:
+    s = deduped(spark, root)
+    return learning.answerability_model(
+        s.fact_questions, s.questions_latest, s.question_tags, s.dim_users,
+        TRAIN_BEFORE, TRAIN_BEFORE, dt.date(2022, 6, 30),
+    )
+
+
+def tag_suggestion(spark: SparkSession, root: str) -> DataFrame:
+    s = deduped(spark, root)
+    return learning.tag_suggestion(s.questions_latest, s.question_tags, TRAIN_BEFORE)
+
+
 def approx_heavy_tags(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
     pairs = deduped(spark, root).question_tags
     return analyses.heavy_tags(pairs, pairs.count(), min_share)
