@@ -49,13 +49,27 @@ def publish(
     name: str,
     signature: str,
 ) -> int:
-    """Write ``df`` as table ``layer/name`` (replacing any earlier run) and record its row count."""
+    """Write ``df`` as table ``layer/name`` (replacing any earlier run) and record its row count.
+
+    The record is first replaced by a pending one, so a build stopped while
+    the table is being rewritten never finds a completed record beside a
+    half-written table: the restart writes the table again.
+    """
     path = table_location(base, layer, name)
+    _write_record(spark, base, layer, name, -1, _PENDING + signature)
     df.write.mode("overwrite").parquet(path)
     rows = spark.read.parquet(path).count()
+    _write_record(spark, base, layer, name, rows, signature)
+    return rows
+
+
+# Prefix of the signature in the record of a table that is being written.
+_PENDING = "pending:"
+
+
+def _write_record(spark: SparkSession, base: str, layer: str, name: str, rows: int, signature: str) -> None:
     record = spark.createDataFrame([(name, rows, signature)], "model string, rows long, signature string")
     record.coalesce(1).write.mode("overwrite").json(_progress_location(base, layer, name))
-    return rows
 
 
 def build_signature(**settings: object) -> str:
