@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from qastar.functions import parse_tag_list, utc_date
-from qastar.operators.merge import DEFAULT_BUCKETS, merge_into
+from qastar.operators.merge import BUCKET, DEFAULT_BUCKETS, bucket_of, merge_into
 from qastar.plans import silver, upserts
 from qastar.session import prepare
 from qastar.sources.raw import RAW_SCHEMAS
@@ -97,10 +97,11 @@ def start_answer_counts(
 ) -> StreamingQuery:
     """Keep per question the number of distinct answers and the first and last answer times.
 
-    ``state`` holds one row per (question_id, answer_id) seen; each batch
-    merges its answers there, then recomputes the touched questions from it
-    and upserts them into ``target``. A repeated answer row never adds to a
-    count.
+    ``state`` holds one row per (question_id, answer_id) seen, bucketed by
+    question; each batch merges its answers there, then recomputes the
+    touched questions from the state buckets they live in (the other buckets
+    are not read) and upserts them into ``target``. A repeated answer row
+    never adds to a count.
     """
     stream = read_raw_stream(spark, "v_answers", source, files_per_batch)
 
@@ -112,10 +113,14 @@ def start_answer_counts(
             .checkpoint(eager=True)
         )
         merge_into(spark, answers, state, ["question_id", "answer_id"],
-                   lambda df: _earliest_latest(df, ["question_id", "answer_id"]), buckets)
+                   lambda df: _earliest_latest(df, ["question_id", "answer_id"]), buckets,
+                   bucket_by=["question_id"])
         touched = answers.select("question_id").distinct()
+        # At most ``buckets`` rows: the bucket folders that hold the touched questions.
+        folders = F.broadcast(touched.select(bucket_of(["question_id"], buckets).alias(BUCKET)).distinct())
         per_question = (
             spark.read.parquet(state)
+            .join(folders, BUCKET, "left_semi")
             .join(touched, "question_id", "left_semi")
             .groupBy("question_id")
             .agg(
