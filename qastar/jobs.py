@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from qastar.options import SNAPSHOT_DATE, Options
 from qastar.plans import analyses, build, learning, quality
-from qastar.plans.star import StarSchema
+from qastar.plans.star import SILVER_MODELS, StarSchema
 from qastar.session import prepare, work_path
 from qastar.sources.raw import RawTables
 
@@ -279,12 +279,15 @@ def model_frames(spark: SparkSession, root: str, materialize: bool = False) -> d
     """Every checked model by name, built as the cleaning rules define them.
 
     With ``materialize`` each model is computed once and checkpointed to the
-    shared folder, so the rules that read it do not recompute it.
+    shared folder, Silver first and the rest from the checkpointed Silver
+    rows, so neither the rules nor later models recompute it.
     """
     s = models(spark, root)
+    if materialize:
+        s.checkpoint_silver()
     frames = {name: getattr(s, name) for name in quality.MODEL_NAMES}
     if materialize:
-        frames = {name: df.checkpoint(eager=True) for name, df in frames.items()}
+        frames = {name: df if name in SILVER_MODELS else df.checkpoint(eager=True) for name, df in frames.items()}
     return frames
 
 

@@ -22,6 +22,9 @@ from qastar.plans import gold, latest, report, silver
 from qastar.sources.raw import RawTables
 
 
+SILVER_MODELS = ("silver_questions", "silver_answers", "silver_users", "silver_tags")
+
+
 class StarSchema:
     """Lazy definitions of every model built from the four raw tables."""
 
@@ -34,6 +37,16 @@ class StarSchema:
     def from_parquet(cls, spark: SparkSession, root: str, options: Options) -> "StarSchema":
         return cls(spark, RawTables.from_parquet(spark, root), options)
 
+    def checkpoint_silver(self) -> "StarSchema":
+        """Compute the Silver models once, checkpointed to the shared folder.
+
+        Models defined afterwards read the checkpointed Silver rows instead of
+        cleaning the raw tables again. Call before using any other model.
+        """
+        for name in SILVER_MODELS:
+            self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+        return self
+
     # Silver
     @functools.cached_property
     def silver_questions(self) -> DataFrame:
