@@ -12,37 +12,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def _canonical(edges: DataFrame) -> DataFrame:
+    """Undirected edges without loops, once each, as (hi, lo) with hi > lo."""
+    return edges.select(
+        F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")
+    ).where(F.col("hi") != F.col("lo")).distinct()
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(
+        edges.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect every larger neighbour of u to the smallest node of u's closed neighbourhood."""
+    links = _both_ways(edges)
+    smallest = links.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return (
+        links.where(F.col("v") > F.col("u")).join(smallest, "u")
+        .select(F.col("v").alias("hi"), F.col("m").alias("lo"))
+        .distinct()
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect u and its smaller neighbours to the smallest of them."""
+    smallest = edges.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m"))
+    moved = edges.join(smallest.withColumnRenamed("u", "hi"), "hi").select(
+        F.greatest("lo", "m").alias("hi"), F.least("lo", "m").alias("lo"))
+    anchors = smallest.select(F.col("u").alias("hi"), F.col("m").alias("lo"))
+    return moved.union(anchors).where(F.col("hi") != F.col("lo")).distinct()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
     """(node, component): each node labelled with the smallest node of its component.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` and is
-    treated as undirected. Labels spread by minimum along edges until no
-    label changes, which takes at most the component's diameter steps.
+    treated as undirected. Alternating large-star and small-star steps turn
+    every component into a star around its smallest node in O(log^2 n)
+    rounds, whatever the component's diameter. The edge set never grows
+    beyond the input's, and every step is a grouped minimum and a join.
     """
-    links = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = links.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("component")).distinct().checkpoint(eager=True)
+    current = _canonical(edges).checkpoint(eager=True)
     for _ in range(max_iterations):
-        offers = (
-            links.join(labels.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("component").alias("offer"))
-        )
-        updated = (
-            labels.join(offers, "node", "left")
-            .select(
-                "node",
-                F.least("component", F.coalesce("offer", "component")).alias("component"),
-                (F.coalesce(F.col("offer") < F.col("component"), F.lit(False))).alias("changed"),
-            )
-            .checkpoint(eager=True)
-        )
-        labels = updated.select("node", "component")
-        if updated.where("changed").limit(1).count() == 0:
+        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        # A set of stars: no node is both a leaf (hi) and a centre (lo), and each leaf has one centre.
+        leaves = current.select(F.col("hi").alias("node")).distinct()
+        centres_that_are_leaves = current.select(F.col("lo").alias("node")).join(leaves, "node", "left_semi")
+        if centres_that_are_leaves.limit(1).count() == 0 and leaves.count() == current.count():
             break
     else:
         raise RuntimeError(f"components did not settle in {max_iterations} steps")
-    return labels
+    labels = current.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
+    return (
+        nodes.select("node").distinct()
+        .join(labels, "node", "left")
+        .select("node", F.coalesce("component", "node").alias("component"))
+    )
 
 
 def pagerank(

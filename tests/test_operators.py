@@ -149,3 +149,31 @@ def test_broadcast_only_below_the_bound(spark):
     small = spark.range(10)
     assert "broadcast" in broadcast_if_small(small, max_rows=10)._jdf.queryExecution().analyzed().toString().lower()
     assert broadcast_if_small(small, max_rows=9) is small
+
+
+def test_connected_components_equal_union_find_on_random_graphs(spark):
+    rng = random.Random(11)
+    n = 300
+    edges = [(rng.randrange(n), rng.randrange(n)) for _ in range(260)]
+    edges += [(1000 + i, 1000 + i + 1) for i in range(60)]  # a long path
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    node_ids = set(range(n)) | {x for e in edges for x in e}
+    members = {}
+    for v in node_ids:
+        members.setdefault(find(v), []).append(v)
+    want = {v: min(m) for m in members.values() for v in m}
+    nodes = spark.createDataFrame([(v,) for v in sorted(node_ids)], "node long")
+    got = dict(graph.connected_components(nodes, spark.createDataFrame(edges, "src long, dst long")).collect())
+    assert got == want
