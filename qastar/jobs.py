@@ -237,6 +237,12 @@ def tag_time_to_answer(spark: SparkSession, root: str) -> DataFrame:
     return analyses.tag_time_to_answer(analyses.tag_answer_delays(s.question_tags, first))
 
 
+def answer_latency_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    s = deduped(spark, root)
+    first = analyses.time_to_first_answer(s.questions_latest, s.answers_latest)
+    return analyses.answer_latency_by_hour(s.questions_latest, first)
+
+
 def near_duplicate_titles(spark: SparkSession, root: str, threshold: float = 0.8) -> DataFrame:
     return analyses.near_duplicate_titles(deduped(spark, root).questions_latest, threshold)
 

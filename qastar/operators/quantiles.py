@@ -19,6 +19,8 @@ guarantee rules out) would report NULL rather than a wrong value.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,42 +29,44 @@ from qastar.operators.joins import broadcast_if_small
 
 def exact_median_by_group(
     df: DataFrame,
-    group: str,
+    group: str | Sequence[str],
     value: str,
     accuracy: int = 10_000,
     extra_aggs: dict[str, F.Column] | None = None,
 ) -> DataFrame:
-    """(group, n, median, *extra) over non-NULL ``value``; the median of an even count
+    """(group..., n, median, *extra) over non-NULL ``value``; the median of an even count
     is the mean of the two middle values.
 
-    ``extra_aggs`` adds further aggregates computed in the first pass.
+    ``group`` is one column name or several. ``extra_aggs`` adds further
+    aggregates computed in the first pass.
     """
+    group = [group] if isinstance(group, str) else list(group)
     v = F.col(value)
-    rows = df.select(group, value).where(v.isNotNull())
+    rows = df.select(*group, value).where(v.isNotNull())
     margin = 3.0 / accuracy
     extra_aggs = extra_aggs or {}
-    stats = rows.groupBy(group).agg(
+    stats = rows.groupBy(*group).agg(
         F.count(F.lit(1)).alias("__n"),
         F.percentile_approx(value, [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("__b"),
         *[c.alias(name) for name, c in extra_aggs.items()],
     )
     # One row per group: materialise it once, then broadcast it if its size allows.
     stats = stats.select(
-        group, "__n", F.col("__b")[0].alias("__lo"), F.col("__b")[1].alias("__hi"), *extra_aggs
+        *group, "__n", F.col("__b")[0].alias("__lo"), F.col("__b")[1].alias("__hi"), *extra_aggs
     ).checkpoint()
-    bounds = broadcast_if_small(stats.select(group, "__lo", "__hi"))
+    bounds = broadcast_if_small(stats.select(*group, "__lo", "__hi"))
 
     tagged = rows.join(bounds, group)
-    below = tagged.where(v < F.col("__lo")).groupBy(group).agg(F.count(F.lit(1)).alias("__below"))
+    below = tagged.where(v < F.col("__lo")).groupBy(*group).agg(F.count(F.lit(1)).alias("__below"))
     inside = (
         tagged.where(v.between(F.col("__lo"), F.col("__hi")))
-        .groupBy(group, value)
+        .groupBy(*group, value)
         .agg(F.count(F.lit(1)).alias("__m"))
     )
-    running = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = (
         inside.join(below, group, "left")
-        .join(stats.select(group, "__n"), group)
+        .join(stats.select(*group, "__n"), group)
         .withColumn("__end", F.sum("__m").over(running) + F.coalesce(F.col("__below"), F.lit(0)))
         .withColumn("__start", F.col("__end") - F.col("__m") + 1)
     )
@@ -70,9 +74,9 @@ def exact_median_by_group(
     k2 = F.floor(F.col("__n") / 2) + 1
     hit1 = (F.col("__start") <= k1) & (k1 <= F.col("__end"))
     hit2 = (F.col("__start") <= k2) & (k2 <= F.col("__end"))
-    medians = placed.groupBy(group).agg(
+    medians = placed.groupBy(*group).agg(
         ((F.max(F.when(hit1, v)) + F.max(F.when(hit2, v))) / 2.0).alias("median")
     )
     return stats.join(medians, group, "left").select(
-        group, F.col("__n").alias("n"), "median", *extra_aggs
+        *group, F.col("__n").alias("n"), "median", *extra_aggs
     )

@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from qastar.functions import days_between, hours_between, word_tokens
+from qastar.functions import day_of_week, days_between, hours_between, utc_date, word_tokens
 from qastar.operators.dedup import first_by_key
 from qastar.operators.graph import connected_components, pagerank
 from qastar.operators.quantiles import exact_median_by_group
@@ -528,6 +528,34 @@ def tag_time_to_answer(delays: DataFrame) -> DataFrame:
     )
 
 
+def answer_latency_by_hour(questions: DataFrame, first_answers: DataFrame) -> DataFrame:
+    """Per UTC weekday (Sunday = 1) and hour a question was asked: questions, answered
+    questions, the exact median hours to first answer and the share answered within a day.
+
+    Shows when questions wait longest, to plan who answers at what time.
+    """
+    asked = questions.where(F.col("creation_ts").isNotNull()).select(
+        "question_id",
+        day_of_week(utc_date(F.col("creation_ts"))).alias("weekday"),
+        F.pmod(F.floor(F.unix_micros("creation_ts") / F.lit(3_600_000_000)), F.lit(24)).cast("long").alias("hour"),
+    )
+    hours = first_answers.select("question_id", "hours_to_first_answer")
+    slots = asked.join(hours, "question_id", "left")
+    counts = slots.groupBy("weekday", "hour").agg(F.count(F.lit(1)).alias("questions"))
+    within = F.count_if(F.col("hours_to_first_answer") <= 24).alias("__within")
+    med = exact_median_by_group(
+        slots, ["weekday", "hour"], "hours_to_first_answer", extra_aggs={"__within": within}
+    )
+    return counts.join(med, ["weekday", "hour"], "left").select(
+        "weekday",
+        "hour",
+        "questions",
+        F.coalesce(F.col("n"), F.lit(0)).alias("answered"),
+        F.col("median").alias("median_hours"),
+        _share(F.col("__within"), F.col("n")).alias("within_24h_share"),
+    )
+
+
 def near_duplicate_titles(questions: DataFrame, threshold: float = 0.8, min_tokens: int = 3) -> DataFrame:
     """Pairs of different questions whose title word sets have Jaccard index >= threshold.
 
