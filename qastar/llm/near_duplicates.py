@@ -11,8 +11,8 @@ than all registers of a document ends a process early.
 
 Registers are joined in bands. Documents that share a band are candidates,
 and the overlap of their shingle multisets decides. A band shared by many
-documents is never expanded into pairs: its members are compared with its
-first member, and only what stays apart is compared again.
+documents is never expanded into pairs: its members are compared with the
+most central of them, and only what stays apart is compared again.
 """
 
 from __future__ import annotations
@@ -36,14 +36,17 @@ from qastar.operators.graph import connected_components
 class NearDuplicateOptions:
     """``bands`` of ``rows`` registers find candidates; pairs of ``similarity`` or more are duplicates.
 
-    With the defaults a pair at the threshold is found with probability
-    1 - (1 - 0.8^6)^24 = 0.999.
+    With the defaults a pair at the threshold shares a band with probability
+    1 - (1 - 0.8^8)^36 = 0.999. Classes that the first comparison leaves apart
+    are compared again if they share ``shared_bands``; a pair at the
+    threshold does so with probability 0.99.
     """
 
     shingle_words: int = 5
     similarity: float = 0.8
-    bands: int = 24
-    rows: int = 6
+    bands: int = 36
+    rows: int = 8
+    shared_bands: int = 2
 
 
 def _uniform(state: np.ndarray) -> np.ndarray:
@@ -171,11 +174,15 @@ def near_duplicate_classes(docs: DataFrame, options: NearDuplicateOptions = Near
     copies = stored(spark, signed.groupBy("copy").agg(
         F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands")), "distinct-texts")
     members = copies.select("node", F.explode("bands").alias("band")).distinct()
-    shared = members.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
-    members = stored(spark, members.join(shared.select("band", "first"), "band"), "shared-bands")
-
-    # First each document against one other: the earliest that any of its bands names.
-    pairs = members.where("node > first").groupBy(F.col("node").alias("src")).agg(F.min("first").alias("dst"))
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(spark, members.join(shared, "band"), "shared-bands")
+    # Copies made from one text agree with it more than with each other, so it shares the most bands.
+    # Members are ranked by that, and meet the first of their bands before any other.
+    central = members.groupBy("node").agg(F.struct((-F.sum("n")).alias("order"), "node").alias("rank"))
+    members = stored(spark, members.select("node", "band").join(central, "node"), "ranked-bands")
+    first = members.groupBy("band").agg(F.min("rank").alias("first"))
+    pairs = members.join(first, "band").where("rank > first").groupBy(F.col("node").alias("src")).agg(
+        F.min("first").alias("first")).select("src", F.col("first.node").alias("dst"))
     pairs = tested = stored(spark, pairs, "pairs")
     links = stored(spark, _verified(spark, docs, pairs, options), "links")
     nodes = copies.select("node")
@@ -183,12 +190,17 @@ def near_duplicate_classes(docs: DataFrame, options: NearDuplicateOptions = Near
     while True:
         labels = stored(spark, connected_components(nodes, links), "labels")
         # What a band still holds apart: the first member of each class in it, against the first few classes.
-        apart = members.join(labels, "node").groupBy("band", "component").agg(F.min("node").alias("node"))
-        ranked = apart.withColumn("rank", F.row_number().over(Window.partitionBy("band").orderBy("node")))
-        leaders = ranked.where(F.col("rank") <= width).select("band", F.col("node").alias("dst"))
+        apart = members.join(labels, "node").groupBy("band", "component").agg(F.min("rank").alias("rank"))
+        places = apart.withColumn("place", F.row_number().over(Window.partitionBy("band").orderBy("rank")))
+        leaders = places.where(F.col("place") <= width).select(
+            "band", F.col("rank").alias("leader"), F.col("component").alias("other"))
+        # Two classes meet at most once in a band, so each of these lists has at most ``bands`` pairs.
+        meetings = apart.join(leaders, "band").where("rank > leader").groupBy("component", "other").agg(
+            F.count("*").alias("n"),
+            F.collect_set(F.struct(F.col("rank.node").alias("src"), F.col("leader.node").alias("dst"))).alias("pairs"))
         fresh = stored(spark, (
-            apart.select("band", F.col("node").alias("src")).join(leaders, "band").where("src > dst")
-            .select("src", "dst").distinct().join(tested, ["src", "dst"], "left_anti")), "pairs")
+            meetings.where(F.col("n") >= options.shared_bands).select(F.inline("pairs")).distinct()
+            .join(tested, ["src", "dst"], "left_anti")), "pairs")
         if fresh.isEmpty():
             break
         links = stored(spark, links.unionByName(_verified(spark, docs, fresh, options)), "links")
