@@ -110,7 +110,8 @@ class Lattice:
         place, piece, weight, length = (np.concatenate(x) for x in (place, piece, weight, length))
         order = np.argsort(place, kind="stable")
         place, self.piece, weight, length = place[order], piece[order], weight[order], length[order]
-        self.start = np.searchsorted(place, np.arange(len(chars) + 1))
+        self.place = place
+        self.start = np.concatenate([[0], np.cumsum(np.bincount(place, minlength=len(chars)))])
         self.ends = length == left[place]
         self.next = place + length
 
@@ -128,6 +129,11 @@ class Lattice:
         self.log_p = np.minimum(weight + np.where(self.ends, 0.0, total[self.next]) - total[place], 0.0)
         self.cumulated = np.concatenate([[0.0], np.cumsum(np.exp(self.log_p))])
 
+    def others(self, edge: int, taken: frozenset) -> list[int]:
+        """Edges out of the same place as ``edge``, without those ``taken``."""
+        place = self.place[edge]
+        return [e for e in range(self.start[place], self.start[place + 1]) if e not in taken]
+
     def step(self, at: np.ndarray, u: np.ndarray) -> np.ndarray:
         """An edge out of each place, drawn by the edges' chances."""
         low, high = self.start[at], self.start[at + 1]
@@ -201,22 +207,24 @@ def sample_segmentations(texts: list[str | None], keys: list[int], known: Pieces
             else:
                 path = _branch(lattice, old, step, taken, edges, first, a, b, _uniform(seed, 2 << 32, len(found), np.arange(64)))
             log_p = lattice.log_p[path[step:]]
-            ahead = before + np.concatenate([[0.0], np.cumsum(log_p)[:-1]])
+            ahead = before + np.cumsum(log_p)
+            total = float(ahead[-1])
+            # Past this point a subtree's mass is below the smallest number there is.
+            near = int(np.searchsorted(-ahead, 700.0)) + 1
+            log_p, ahead = log_p[:near], ahead[:near] - log_p[:near]
             left = -np.expm1(log_p)
             here = taken | {int(path[step])}
-            place = path[step]
-            out_of = np.searchsorted(lattice.start, place, side="right") - 1
-            others = [e for e in range(lattice.start[out_of], lattice.start[out_of + 1]) if e not in here]
+            others = lattice.others(path[step], here)
             left[0] = np.exp(lattice.log_p[others]).sum() if others else 0.0
             left[left < 1e-15] = 0.0
             with np.errstate(divide="ignore"):
                 values = _below(ahead + np.log(left), -minus, _uniform(seed, 3 << 32, len(found), np.arange(len(left))))
-            for i in np.argsort(-values)[: k + 1]:
+            for i in np.argpartition(-values, k)[: k + 1] if len(values) > k + 1 else range(len(values)):
                 if np.isfinite(values[i]):
                     taken_here = here if i == 0 else frozenset({int(path[step + i])})
                     heapq.heappush(closed, (-values[i], len(found) * len(edges) + int(i) + 1, path, step + int(i),
                                             frozenset(taken_here), float(ahead[i])))
-            found.append((path, float(before + log_p.sum()), -minus))
+            found.append((path, total, -minus))
         # A path is in the sample if its noise passes the best value left outside.
         threshold = -closed[0][0] if closed else -np.inf
         out.append([Sample(_ids(lattice.piece[path], known), log_p, v, float(-np.expm1(-np.exp(min(log_p - threshold, 50.0)))))
@@ -227,8 +235,7 @@ def sample_segmentations(texts: list[str | None], keys: list[int], known: Pieces
 def _branch(lattice: Lattice, old: np.ndarray, step: int, taken: frozenset, edges: np.ndarray, first: np.ndarray,
             a: int, b: int, u: np.ndarray) -> np.ndarray:
     """``old`` up to ``step``, another edge there than those ``taken``, and freshly drawn steps from then on."""
-    place = int(np.searchsorted(lattice.start, old[step], side="right") - 1)
-    others = [e for e in range(lattice.start[place], lattice.start[place + 1]) if e not in taken]
+    others = lattice.others(old[step], taken)
     chances = np.exp(lattice.log_p[others])
     word = [others[min(int(np.searchsorted(np.cumsum(chances), u[0] * chances.sum())), len(others) - 1)]]
     while not lattice.ends[word[-1]]:
@@ -239,10 +246,14 @@ def _branch(lattice: Lattice, old: np.ndarray, step: int, taken: frozenset, edge
 
 def _ids(found: np.ndarray, known: Pieces) -> np.ndarray:
     """Piece ids, with characters that have no piece spelt in bytes."""
-    if not (found < 0).any():
+    at = np.flatnonzero(found < 0)
+    if not len(at):
         return found
-    return np.array([i for p in found.tolist() for i in (
-        [p] if p >= 0 else known.bytes[list(chr(-p).encode("utf-8", "surrogatepass"))])], dtype=np.int64)
+    spelt = [known.bytes[list(chr(-p).encode("utf-8", "surrogatepass"))] for p in found[at].tolist()]
+    out = found.copy()
+    out[at] = [ids[0] for ids in spelt]
+    more = [len(ids) - 1 for ids in spelt]
+    return np.insert(out, np.repeat(at + 1, more), np.concatenate([ids[1:] for ids in spelt])) if any(more) else out
 
 
 def segment(docs: DataFrame, model_path: str, k: int = 2) -> DataFrame:
