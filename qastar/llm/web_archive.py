@@ -207,8 +207,10 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows, schema=_ROW)
 
     index = spark.read.schema("archive string, offset long, length long").json(f"{folder}/*.index.json")
-    # Stretches of 32 MB of an archive go to one task, in order.
-    placed = index.repartition("archive", F.floor(F.col("offset") / (32 << 20))).sortWithinPartitions("archive", "offset")
+    # Stretches of 8 MB of an archive stay together and in order. The number of tasks follows the archives' size, not the index's.
+    size, = index.agg(F.coalesce(F.sum("length"), F.lit(0))).first()
+    stretch = F.floor(F.col("offset") / (8 << 20))
+    placed = index.repartition(1 + size // (8 << 20), "archive", stretch).sortWithinPartitions("archive", "offset")
     return placed.mapInArrow(read, "page_id long, url string, record_type string, refers_to long, "
                                    "payload_bytes long, payload_digest string, payload binary")
 
