@@ -38,10 +38,12 @@ def build_star_schema(
 ) -> DataFrame:
     """Write every model under ``base`` and return (model, rows) in build order.
 
-    ``source`` names the raw input in the build signature, so a restart
-    reuses only tables built from the same input with the same options.
+    The build signature holds ``source``, the options and the state of the raw
+    tables' files. A restart reuses only tables with the same signature, so
+    changed input is built anew from the first layer on.
     """
-    signature = tables.build_signature(source=source, **options.__dict__)
+    fingerprint = tables.input_fingerprint(raw.questions, raw.answers, raw.users, raw.tags) if source else ""
+    signature = tables.build_signature(source=source, files=fingerprint, **options.__dict__)
     counts: list[tuple[str, int]] = []
 
     def step(layer: str, name: str, make, table: str | None = None) -> DataFrame:

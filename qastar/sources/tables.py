@@ -77,6 +77,16 @@ def build_signature(**settings: object) -> str:
     return json.dumps({k: str(v) for k, v in sorted(settings.items())}, sort_keys=True)
 
 
+def input_fingerprint(*inputs: DataFrame) -> str:
+    """A text that changes when the files behind ``inputs`` do: their names, sizes and times of change."""
+    marks = []
+    for df in inputs:
+        files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        n, total = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+        marks.append(f"{n}:{total}")
+    return ",".join(marks)
+
+
 def counts_frame(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     """(model, rows) as a DataFrame, in build order."""
     return spark.createDataFrame(counts, "model string, rows long").select(

@@ -112,6 +112,8 @@ def start_answer_counts(
             .agg(F.min("creation_date").alias("first_answer_ts"), F.max("creation_date").alias("last_answer_ts"))
             .checkpoint(eager=True)
         )
+        if answers.isEmpty():
+            return
         merge_into(spark, answers, state, ["question_id", "answer_id"],
                    lambda df: _earliest_latest(df, ["question_id", "answer_id"]), buckets,
                    bucket_by=["question_id"])
