@@ -22,6 +22,7 @@ from qastar.options import SNAPSHOT_DATE, Options
 from qastar.plans import analyses, build, learning, quality
 from qastar.plans.star import SILVER_MODELS, StarSchema
 from qastar.session import prepare, work_path
+from qastar.sources import tables
 from qastar.sources.raw import RawTables
 
 
@@ -40,6 +41,13 @@ def deduped(spark: SparkSession, root: str, as_of: dt.date = SNAPSHOT_DATE) -> S
     return star(spark, root, dedupe=True, as_of=as_of)
 
 
+def _published(spark: SparkSession, df: DataFrame, layer: str, name: str) -> DataFrame:
+    """``df`` written as a table of its layer in the shared folder, replacing any earlier run, and read back."""
+    base = work_path(spark, "models")
+    tables.publish(spark, df, base, layer, name, tables.build_signature(model=name))
+    return tables.read_table(spark, base, layer, name)
+
+
 # Models --------------------------------------------------------------------
 
 def silver_questions(spark: SparkSession, root: str) -> DataFrame:
@@ -51,11 +59,11 @@ def silver_answers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_users(spark: SparkSession, root: str) -> DataFrame:
-    return models(spark, root).silver_users
+    return _published(spark, models(spark, root).silver_users, "silver", "silver_users")
 
 
 def silver_tags(spark: SparkSession, root: str) -> DataFrame:
-    return models(spark, root).silver_tags
+    return _published(spark, models(spark, root).silver_tags, "silver", "silver_tags")
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
@@ -75,15 +83,15 @@ def dim_tags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bridge_question_tag(spark: SparkSession, root: str) -> DataFrame:
-    return models(spark, root).bridge_question_tag
+    return _published(spark, models(spark, root).bridge_question_tag, "gold", "bridge_question_tag")
 
 
 def fact_questions(spark: SparkSession, root: str) -> DataFrame:
-    return models(spark, root).fact_questions
+    return _published(spark, models(spark, root).fact_questions, "gold", "fact_questions")
 
 
 def fact_answers(spark: SparkSession, root: str) -> DataFrame:
-    return models(spark, root).fact_answers
+    return _published(spark, models(spark, root).fact_answers, "gold", "fact_answers")
 
 
 def accepted_answer(spark: SparkSession, root: str) -> DataFrame:
@@ -95,7 +103,9 @@ def question_tag_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def question_report(spark: SparkSession, root: str) -> DataFrame:
-    return models(spark, root).question_report
+    report = _published(spark, models(spark, root).question_report, "semantic", "major_report")
+    report.createOrReplaceTempView("major_report")
+    return report
 
 
 def questions_latest(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,8 @@ import pytest
 
 from qastar import jobs
 from qastar.plans import gold
+from qastar.session import work_path
+from qastar.sources.tables import read_table
 
 
 def test_suite_agrees_with_each_check(spark, odd):
@@ -93,3 +95,12 @@ def test_build_is_restartable_and_idempotent(spark, odd, tmp_path, monkeypatch):
     assert again == want
     assert {m: table_rows(spark, target, m) for m in snapshot} == snapshot
     assert len(snapshot["fact_answers"]) == want["fact_answers"]
+
+
+def test_models_are_written_and_replaced(spark, tiny):
+    for layer, name, job in (("gold", "fact_questions", jobs.fact_questions), ("silver", "silver_tags", jobs.silver_tags)):
+        rows = job(spark, tiny).count()
+        assert job(spark, tiny).count() == rows > 0
+        assert read_table(spark, work_path(spark, "models"), layer, name).count() == rows
+    jobs.question_report(spark, tiny)
+    assert spark.table("major_report").count() > 0
