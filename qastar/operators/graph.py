@@ -81,8 +81,9 @@ def pagerank(
 
     ``edges`` has ``src``, ``dst`` and a positive ``weight``. Nodes are the
     ends of the edges. The mass of nodes without out-edges is spread evenly
-    over all nodes. Iteration stops when the L1 change between steps
-    guarantees every rank is within ``relative_tolerance`` of the fixed point.
+    over all nodes. Iteration stops when no rank changed
+    by more than ``relative_tolerance * (1 - damping)`` of itself, which
+    takes about as many steps for a large graph as for a small one.
     """
     weighted = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
     out = weighted.groupBy("src").agg(F.sum("weight").alias("__out"))
@@ -99,8 +100,6 @@ def pagerank(
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
-    # ||r_t - r*||_1 <= d / (1 - d) * ||r_t - r_{t-1}||_1 and every rank >= (1 - d) / n.
-    step_tolerance = relative_tolerance * (1 - damping) ** 2 / (damping * n)
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("prev"))
     for _ in range(max_iterations):
         received = (
@@ -113,8 +112,8 @@ def pagerank(
             .select("node", "rank", "prev", F.coalesce("c", F.lit(0.0)).alias("c"))
             .checkpoint(eager=True)
         )
-        total, change = step.agg(F.sum("c"), F.sum(F.abs(F.col("rank") - F.col("prev")))).first()
-        if change is not None and change < step_tolerance:
+        total, change = step.agg(F.sum("c"), F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank"))).first()
+        if change is not None and change < relative_tolerance * (1 - damping):
             return step.select("node", "rank")
         base = (1.0 - damping * total) / n
         ranks = step.select("node", (F.lit(damping) * F.col("c") + F.lit(base)).alias("rank"),

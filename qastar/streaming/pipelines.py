@@ -6,8 +6,9 @@ any order and split), and keeps a table current:
 * ``start_silver_questions`` appends cleaned questions through the file sink,
   whose commit log makes the output exactly-once across restarts.
 * ``start_answer_counts``, ``start_trending_tags`` and ``start_dim_users``
-  upsert into tables with ``merge_into``. Their reductions are idempotent, so
-  a micro-batch replayed after a restart leaves the tables unchanged.
+  upsert into tables with ``merge_into``. Read these with ``read_answer_counts``,
+  ``read_trending_tags`` and ``upserts.read_users``, which keep one row per key;
+  a micro-batch replayed after a restart leaves them unchanged.
 
 All jobs restart from their checkpoint folder. ``trigger_available_now``
 processes what has arrived and stops; otherwise the query runs continuously
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from qastar.functions import parse_tag_list, utc_date
-from qastar.operators.merge import BUCKET, DEFAULT_BUCKETS, bucket_of, merge_into
+from qastar.operators.merge import BUCKET, DEFAULT_BUCKETS, bucket_of, merge_into, read_merged
 from qastar.plans import silver, upserts
 from qastar.session import prepare
 from qastar.sources.raw import RAW_SCHEMAS
@@ -67,17 +68,9 @@ def start_silver_questions(
     return _trigger(writer, trigger_available_now, interval).start()
 
 
-def _earliest_latest(df: DataFrame, key: list[str]) -> DataFrame:
-    """One row per key: earliest first time and latest last time (idempotent)."""
-    return df.groupBy(*key, "merge_bucket").agg(
-        F.min("first_answer_ts").alias("first_answer_ts"),
-        F.max("last_answer_ts").alias("last_answer_ts"),
-    )
-
-
 def _grown(df: DataFrame) -> DataFrame:
     """One row per question: the largest count and widest time range seen (idempotent)."""
-    return df.groupBy("question_id", "merge_bucket").agg(
+    return df.groupBy("question_id").agg(
         F.max("answers").alias("answers"),
         F.min("first_answer_ts").alias("first_answer_ts"),
         F.max("last_answer_ts").alias("last_answer_ts"),
@@ -97,8 +90,8 @@ def start_answer_counts(
 ) -> StreamingQuery:
     """Keep per question the number of distinct answers and the first and last answer times.
 
-    ``state`` holds one row per (question_id, answer_id) seen, bucketed by
-    question; each batch merges its answers there, then recomputes the
+    ``state`` holds every (question_id, answer_id) seen, in folders by
+    question; each batch adds its answers there, then recomputes the
     touched questions from the state buckets they live in (the other buckets
     are not read) and upserts them into ``target``. A repeated answer row
     never adds to a count.
@@ -114,9 +107,7 @@ def start_answer_counts(
         )
         if answers.isEmpty():
             return
-        merge_into(spark, answers, state, ["question_id", "answer_id"],
-                   lambda df: _earliest_latest(df, ["question_id", "answer_id"]), buckets,
-                   bucket_by=["question_id"])
+        merge_into(answers, state, ["question_id"], buckets)
         touched = answers.select("question_id").distinct()
         # At most ``buckets`` rows: the bucket folders that hold the touched questions.
         folders = F.broadcast(touched.select(bucket_of(["question_id"], buckets).alias(BUCKET)).distinct())
@@ -126,19 +117,24 @@ def start_answer_counts(
             .join(touched, "question_id", "left_semi")
             .groupBy("question_id")
             .agg(
-                F.count(F.lit(1)).alias("answers"),
+                F.count_distinct("answer_id").alias("answers"),
                 F.min("first_answer_ts").alias("first_answer_ts"),
                 F.max("last_answer_ts").alias("last_answer_ts"),
             )
         )
-        merge_into(spark, per_question, target, ["question_id"], _grown, buckets)
+        merge_into(per_question, target)
 
     writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger_available_now, interval).start()
 
 
+def read_answer_counts(spark: SparkSession, target: str) -> DataFrame | None:
+    """The table that ``start_answer_counts`` keeps, or None before its first answer."""
+    return read_merged(spark, target, _grown)
+
+
 def _largest_count(df: DataFrame) -> DataFrame:
-    return df.groupBy("tag", "day", "merge_bucket").agg(F.max("questions").alias("questions"))
+    return df.groupBy("tag", "day").agg(F.max("questions").alias("questions"))
 
 
 def start_trending_tags(
@@ -149,7 +145,6 @@ def start_trending_tags(
     trigger_available_now: bool = True,
     interval: str = "1 minute",
     files_per_batch: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Count distinct new questions per tag and UTC creation day, late rows included.
 
@@ -174,7 +169,7 @@ def start_trending_tags(
     )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_into(spark, batch, target, ["tag", "day"], _largest_count, buckets)
+        merge_into(batch, target)
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -184,6 +179,11 @@ def start_trending_tags(
     return _trigger(writer, trigger_available_now, interval).start()
 
 
+def read_trending_tags(spark: SparkSession, target: str) -> DataFrame | None:
+    """The table that ``start_trending_tags`` keeps, or None before its first batch."""
+    return read_merged(spark, target, _largest_count)
+
+
 def start_dim_users(
     spark: SparkSession,
     source: str,
@@ -193,13 +193,12 @@ def start_dim_users(
     trigger_available_now: bool = True,
     interval: str = "1 minute",
     files_per_batch: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Upsert the latest profile per user into the user dimension at ``target``."""
     stream = read_raw_stream(spark, "v_users", source, files_per_batch)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        upserts.merge_users(spark, batch, target, as_of, buckets=buckets)
+        upserts.merge_users(batch, target, as_of)
 
     writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger_available_now, interval).start()

@@ -112,13 +112,25 @@ def test_merge_into_is_order_free_and_idempotent(spark, tmp_path):
     want = sorted(tuple(r) for r in _keep_newest(spark.createDataFrame(rows, schema)).collect())
     for order, path in (((0, 1, 2), tmp_path / "a"), ((2, 0, 1, 1, 2), tmp_path / "b")):
         for i in order:
-            merge.merge_into(spark, spark.createDataFrame(batches[i], schema), str(path), ["id"], _keep_newest, buckets=8)
-        got = sorted(tuple(r) for r in merge.read_merged(spark, str(path)).select("id", "version", "payload").collect())
-        assert got == want
+            merge.merge_into(spark.createDataFrame(batches[i], schema), str(path))
+        assert sorted(map(tuple, merge.read_merged(spark, str(path), _keep_newest).collect())) == want
+        merge.compact(spark, str(path), f"{path}-compact", _keep_newest)
+        assert sorted(map(tuple, spark.read.parquet(f"{path}-compact").collect())) == want
+
+
+def test_a_merge_that_fails_part_way_loses_nothing(spark, tmp_path):
+    path, rows = str(tmp_path / "t"), spark.range(100).select("id", F.lit(1).alias("version"))
+    merge.merge_into(rows, path)
+    broken = rows.select("id", F.when(F.col("id") == 99, F.raise_error(F.lit("stop"))).otherwise(2).cast("int").alias("version"))
+    with pytest.raises(Exception, match="stop"):
+        merge.merge_into(broken, path)
+    assert merge.read_merged(spark, path, _keep_newest).agg(F.count("*"), F.max("version")).first()[:] == (100, 1)
+    merge.merge_into(rows.where("id < 3").withColumn("version", F.lit(2)), path)
+    assert merge.read_merged(spark, path, _keep_newest).agg(F.count("*"), F.sum("version")).first()[:] == (100, 103)
 
 
 def test_read_merged_before_first_merge(spark, tmp_path):
-    assert merge.read_merged(spark, str(tmp_path / "missing")) is None
+    assert merge.read_merged(spark, str(tmp_path / "missing"), _keep_newest) is None
 
 
 def test_quality_checks_report_violations(spark):

@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from qastar.plans import gold, silver
+from qastar.plans import gold, silver, upserts
 from qastar.sources.raw import RAW_SCHEMAS
 from qastar.streaming import pipelines
 
@@ -49,7 +49,7 @@ def test_answer_counts_survive_restart_and_repeats(spark, tmp_path):
     ]
     run_waves(spark, tmp_path, "v_answers", waves, lambda src: pipelines.start_answer_counts(
         spark, src, str(tmp_path / "counts"), str(tmp_path / "state"), str(tmp_path / "cp"), buckets=4))
-    got = {r[0]: tuple(r[1:]) for r in spark.read.parquet(str(tmp_path / "counts"))
+    got = {r[0]: tuple(r[1:]) for r in pipelines.read_answer_counts(spark, str(tmp_path / "counts"))
            .select("question_id", "answers", "first_answer_ts", "last_answer_ts").collect()}
     assert got == {10: (3, ts(1), ts(3)), 11: (1, ts(4), ts(4)), 12: (1, ts(6), ts(6))}
 
@@ -62,8 +62,8 @@ def test_trending_tags_count_late_rows_once(spark, tmp_path):
          question(2, "python", ts(5))],
     ]
     run_waves(spark, tmp_path, "v_questions", waves, lambda src: pipelines.start_trending_tags(
-        spark, src, str(tmp_path / "tags"), str(tmp_path / "cp"), buckets=4))
-    got = {(r[0], r[1]): r[2] for r in spark.read.parquet(str(tmp_path / "tags")).select("tag", "day", "questions").collect()}
+        spark, src, str(tmp_path / "tags"), str(tmp_path / "cp")))
+    got = {(r[0], r[1]): r[2] for r in pipelines.read_trending_tags(spark, str(tmp_path / "tags")).select("tag", "day", "questions").collect()}
     day = dt.date(2022, 3, 5)
     assert got == {("python", day): 3, ("spark", day): 1, ("sql", day): 1}
 
@@ -85,9 +85,9 @@ def test_user_dimension_stream_keeps_latest_profile(spark, tmp_path):
     waves = [[user(1, "ann", "Oslo, Norway", ts(3)), user(2, "bo", None, ts(4))],
              [user(1, "ann b", "Austin, TX", ts(8)), user(1, "old ann", "Paris", ts(2)), user(None, "x", None, ts(1))]]
     run_waves(spark, tmp_path, "v_users", waves, lambda src: pipelines.start_dim_users(
-        spark, src, str(tmp_path / "users"), str(tmp_path / "cp"), as_of, buckets=4))
+        spark, src, str(tmp_path / "users"), str(tmp_path / "cp"), as_of))
     every_row = spark.createDataFrame([r for w in waves for r in w], RAW_SCHEMAS["v_users"])
     want = gold.dim_users(silver.silver_users(every_row), as_of, 90)
-    got = spark.read.parquet(str(tmp_path / "users")).select(*want.columns)
+    got = upserts.read_users(spark, str(tmp_path / "users")).select(*want.columns)
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
     assert got.where(F.col("user_id") == 1).first()["display_name"] == "ann b"
