@@ -111,7 +111,10 @@ class SuffixTree:
         self.bits, self.root = bits, root
         self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
         for d, (keys, n) in enumerate(grams[1:], 1):
-            contexts, of = np.unique(keys >> np.uint64(bits), return_inverse=True)
+            # Windows are sorted, so those with the same context stand together.
+            contexts = keys >> np.uint64(bits)
+            new = np.diff(contexts, prepend=~contexts[:1]) != 0
+            contexts, of = contexts[new], np.cumsum(new, dtype=np.int32) - np.int32(1)
             known = np.bincount(of, weights=n, minlength=len(contexts))
             # A context of d symbols is itself a window of the level below.
             present, at = _find(grams[d - 1][0], contexts)
@@ -176,10 +179,10 @@ def learn_spelling(spark: SparkSession, words: DataFrame, options: SuffixTreeOpt
 
 def _frequent(counted: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Sorted keys that occur ``least`` times or more, and how often; ``counted`` has parts of the counts."""
-    table = counted.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toPandas()
-    keys = table["key"].to_numpy(dtype=np.int64).view(np.uint64)
+    table = counted.groupBy("key").agg(F.sum("n").cast("double").alias("n")).where(F.col("n") >= least).toArrow()
+    keys = table["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return keys[order], table["n"].to_numpy(dtype=np.float64)[order]
+    return keys[order], table["n"].to_numpy()[order]
 
 
 def text_windows(codes: pa.ListArray, depth: int) -> np.ndarray:
@@ -230,11 +233,6 @@ def _last_word(windows: np.ndarray) -> np.ndarray:
     return windows & np.uint64((1 << _WORD_BITS) - 1)
 
 
-def _lower(text: Column) -> Column:
-    """ASCII capitals made small."""
-    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-
-
 def score_texts(docs: DataFrame, held_out: Column, options: SuffixTreeOptions = SuffixTreeOptions()) -> DataFrame:
     """Score every text with trees grown from the texts for which ``held_out`` is false.
 
@@ -246,11 +244,11 @@ def score_texts(docs: DataFrame, held_out: Column, options: SuffixTreeOptions =
     """
     spark = text_session(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
-                        _lower(F.coalesce("text", F.lit(""))).alias("text"))
+                        F.coalesce("text", F.lit("")).alias("text"))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _chunks(batches):
-            found = hash_words([f"{t} {_END_WORD}" for t in batch.column("text").to_pylist()])
+            found = hash_words([f"{t} {_END_WORD}" for t in batch.column("text").to_pylist()], small_letters=True)
             _, first, of = np.unique(found.hashes, return_index=True, return_inverse=True)
             trained = ~batch.column("held_out").to_numpy(zero_copy_only=False)
             n = np.bincount(of, weights=trained[found.text_of], minlength=len(first)).astype(np.int64)
@@ -285,7 +283,7 @@ def score_texts(docs: DataFrame, held_out: Column, options: SuffixTreeOptions =
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, logs = common.value
         for batch in batches:
-            found = hash_words([f"{t} {_END_WORD}" for t in batch.column("text").to_pylist()])
+            found = hash_words([f"{t} {_END_WORD}" for t in batch.column("text").to_pylist()], small_letters=True)
             own, of, n_rows = found.hashes.view(np.int64), found.text_of, batch.num_rows
             present, at = _find(hashes, own)
             codes = np.where(present, at + 1, 0)

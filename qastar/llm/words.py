@@ -45,9 +45,14 @@ class HashedWords:
     hashes: np.ndarray
 
 
-def hash_words(texts: list[str | None]) -> HashedWords:
-    """Split ``texts`` at ASCII white space and hash every word; a null text has none."""
+def hash_words(texts: list[str | None], small_letters: bool = False) -> HashedWords:
+    """Split ``texts`` at ASCII white space and hash every word; a null text has none.
+
+    With ``small_letters``, A-Z are read as a-z; other letters keep their case.
+    """
     encoded = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
+    if small_letters:
+        encoded = [t.lower() for t in encoded]
     data = np.frombuffer(b"\n".join(encoded) + b"\n", dtype=np.uint8)
     first_byte = np.concatenate([[0], np.cumsum([len(t) + 1 for t in encoded])])[:-1]
     in_word = ~WHITE_SPACE[data]
