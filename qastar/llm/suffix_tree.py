@@ -147,7 +147,8 @@ class SuffixTree:
 def score_words(tree: SuffixTree, words: list[str]) -> np.ndarray:
     """log10 probability of the spelling of each word."""
     of, windows = word_windows(words)
-    return np.bincount(of, weights=np.log10(tree.probability(windows)), minlength=len(words))
+    distinct, at = np.unique(windows, return_inverse=True)
+    return np.bincount(of, weights=np.log10(tree.probability(distinct))[at], minlength=len(words))
 
 
 def learn_spelling(spark: SparkSession, words: DataFrame, options: SuffixTreeOptions) -> SuffixTree:
