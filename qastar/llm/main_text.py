@@ -2,8 +2,8 @@
 
 The pages of a host are merged into one style tree (Yi, Liu and Li, 2003):
 its nodes are the paths of block elements with their classes. Each node's
-importance is the entropy, over the pages that have it, of its content and of
-its layout. What says the same on every page (a slogan, a legal notice, a
+importance is the entropy, over the distinct pages that have it, of its content
+and of its layout; copies of a page count once. What says the same on every page (a slogan, a legal notice, a
 list of sections) has an importance near zero, and such branches are removed
 from each page. Branches that declare their purpose, such as ``nav``,
 ``footer`` or a class ``comments``, never count as main text.
@@ -49,7 +49,7 @@ _MAIN_NAMES = set("article body content entry main post story text".split())
 
 @dataclass(frozen=True)
 class StyleTreeOptions:
-    """Branches seen on ``min_pages`` of a host or more go if their importance, from 0 to 1, is below ``min_importance``."""
+    """Branches seen on ``min_pages`` distinct pages of a host or more go if their importance, from 0 to 1, is below ``min_importance``."""
 
     min_pages: int = 10
     min_importance: float = 0.2
@@ -154,7 +154,11 @@ def _hosted(pages: DataFrame) -> DataFrame:
 
 
 def unimportant_branches(pages: DataFrame, options: StyleTreeOptions = StyleTreeOptions()) -> DataFrame:
-    """(host, path): hashes of the style tree's branches that hold nearly the same on all pages of a host."""
+    """(host, path): hashes of the style tree's branches that hold nearly the same on all pages of a host.
+
+    Pages of a host that agree in every branch outside side parts are copies and count as one page. Otherwise an
+    article with many copies would itself look like what the site repeats.
+    """
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -163,11 +167,14 @@ def unimportant_branches(pages: DataFrame, options: StyleTreeOptions = StyleTree
                 for b in blocks(page or ""):
                     if not b.side:
                         texts.setdefault(b.path, []).append(b.text)
-                rows += [(host, _code(path), _code(*own), len(own)) for path, own in texts.items()]
-            columns = np.array(rows, dtype=np.int64).reshape(-1, 4).T
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["host", "path", "content", "layout"])
+                branches = sorted((_code(path), _code(*own), len(own)) for path, own in texts.items())
+                whole = _code(*branches)
+                rows += [(host, whole, *branch) for branch in branches]
+            columns = np.array(rows, dtype=np.int64).reshape(-1, 5).T
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c) for c in columns], names=["host", "page", "path", "content", "layout"])
 
-    seen = _hosted(pages).mapInArrow(nodes, "host long, path long, content long, layout long")
+    seen = _hosted(pages).mapInArrow(nodes, "host long, page long, path long, content long, layout long").distinct()
 
     def entropy(feature: str) -> DataFrame:
         counts = seen.groupBy("host", "path", feature).agg(F.count("*").alias("n"))

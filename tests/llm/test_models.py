@@ -142,6 +142,18 @@ def test_branches_that_a_site_repeats_are_removed(spark):
         **{i: f"Story {i * 7919}" for i in range(20)}, 50: "Our slogan", 51: ""}
 
 
+def test_copies_of_a_page_keep_their_article(spark):
+    def page(menu: int, story: int) -> str:
+        return f"<nav>{menu}</nav><div class=slogan>Our slogan</div><div class=story>Story {story * 7919}</div>"
+
+    copied = [(i, f"http://copies.example/{i}", page(i % 40, 1)) for i in range(300)]
+    mixed = [(1000 + i, f"http://mixed.example/{i}", page(i, max(0, i - 285))) for i in range(300)]
+    pages = spark.createDataFrame(copied + mixed, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in extract_main_text(pages).collect()}
+    assert found == {**{i: "Our slogan Story 7919" for i in range(300)},
+                     **{1000 + i: f"Story {max(0, i - 285) * 7919}" for i in range(300)}}
+
+
 def test_segmentations_are_distinct_and_decode_to_the_text(spark):
     path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     docs = spark.createDataFrame(ODD_TEXTS, "doc_id long, text string")
