@@ -9,14 +9,16 @@ which keeps its earliest point. Two documents agree on a register with
 probability equal to their weighted Jaccard similarity, and a point later
 than all registers of a document ends a process early.
 
-Registers are joined in bands. Documents that share a band are candidates,
-and the overlap of their shingle multisets decides. A band shared by many
+Registers are joined in bands. Documents that share a band are candidates.
+The share of all registers on which two candidates agree tells those that met
+by chance, and the overlap of the others' shingle multisets decides. A band shared by many
 documents is never expanded into pairs: its members are compared with the
 most central of them, and only what stays apart is compared again.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -37,16 +39,18 @@ class NearDuplicateOptions:
     """``bands`` of ``rows`` registers find candidates; pairs of ``similarity`` or more are duplicates.
 
     With the defaults a pair at the threshold shares a band with probability
-    1 - (1 - 0.8^8)^36 = 0.999. Classes that the first comparison leaves apart
-    are compared again if they share ``shared_bands``; a pair at the
-    threshold does so with probability 0.99.
+    1 - (1 - 0.8^8)^36 = 0.999.
     """
 
     shingle_words: int = 5
     similarity: float = 0.8
     bands: int = 36
     rows: int = 8
-    shared_bands: int = 2
+
+    @property
+    def least_agreement(self) -> float:
+        """Six standard deviations below the agreement of a pair at the threshold; no more than 1 in 10^7 such pairs has less."""
+        return self.similarity - 6 * math.sqrt(self.similarity * (1 - self.similarity) / (self.bands * self.rows))
 
 
 def _uniform(state: np.ndarray) -> np.ndarray:
@@ -94,21 +98,26 @@ def _band_keys(registers: np.ndarray, options: NearDuplicateOptions) -> np.ndarr
 
 
 def _signed(docs: DataFrame, options: NearDuplicateOptions) -> DataFrame:
-    """doc_id, copy (equal for equal texts) and the keys of the bands; texts without a word are left out."""
+    """doc_id, copy (equal for equal texts), a byte of each register and the keys of the bands.
+
+    Texts without a word are left out.
+    """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             registers, totals = signatures(batch.column("text").to_pylist(), options)
             keys = _band_keys(registers, options)[totals > 0]
+            marks = mixed(registers.view(np.uint64)[totals > 0]).astype(np.uint8)
             kept = pa.array(totals > 0)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").filter(kept), batch.column("copy").filter(kept),
+                 pa.array([m.tobytes() for m in marks], pa.binary()),
                  pa.ListArray.from_arrays(
                      pa.array(np.arange(len(keys) + 1) * options.bands, pa.int32()), pa.array(keys.ravel()))],
-                names=["doc_id", "copy", "bands"])
+                names=["doc_id", "copy", "marks", "bands"])
 
     texts = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.md5("text").alias("copy"), "text")
-    return texts.mapInArrow(sign, "doc_id long, copy string, bands array<long>")
+    return texts.mapInArrow(sign, "doc_id long, copy string, marks binary, bands array<long>")
 
 
 def _bags(docs: DataFrame, options: NearDuplicateOptions) -> DataFrame:
@@ -144,6 +153,22 @@ def _overlap(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out, pa.float64())
 
 
+@F.arrow_udf(DoubleType())
+def _agreement(left: pa.Array, right: pa.Array) -> pa.Array:
+    """The share of equal bytes in two signatures of the same length."""
+    a, b = (np.frombuffer(b"".join(x.to_pylist()), dtype=np.uint8).reshape(len(x), -1) if len(x) else np.zeros((0, 1))
+            for x in (left, right))
+    return pa.array((a == b).mean(axis=1), pa.float64())
+
+
+def _alike(pairs: DataFrame, marks: DataFrame, options: NearDuplicateOptions) -> DataFrame:
+    """The ``pairs`` (src, dst) that did not meet by chance, going by their signatures (node, marks)."""
+    left = marks.select(F.col("node").alias("src"), F.col("marks").alias("a"))
+    right = marks.select(F.col("node").alias("dst"), F.col("marks").alias("b"))
+    return pairs.join(left, "src").join(right, "dst").where(
+        _agreement("a", "b") >= options.least_agreement).select("src", "dst").distinct()
+
+
 def _verified(spark: SparkSession, docs: DataFrame, pairs: DataFrame, options: NearDuplicateOptions) -> DataFrame:
     """The ``pairs`` (src, dst) whose shingle multisets overlap enough."""
     ids = stored(spark, pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct(), "pair-ids")
@@ -172,7 +197,8 @@ def near_duplicate_classes(docs: DataFrame, options: NearDuplicateOptions = Near
     spark = text_session(docs.sparkSession)
     signed = stored(spark, _signed(docs, options), "signatures")
     copies = stored(spark, signed.groupBy("copy").agg(
-        F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands")), "distinct-texts")
+        F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands"),
+        F.min_by("marks", "doc_id").alias("marks")), "distinct-texts")
     members = copies.select("node", F.explode("bands").alias("band")).distinct()
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(spark, members.join(shared, "band"), "shared-bands")
@@ -183,7 +209,8 @@ def near_duplicate_classes(docs: DataFrame, options: NearDuplicateOptions = Near
     first = members.groupBy("band").agg(F.min("rank").alias("first"))
     pairs = members.join(first, "band").where("rank > first").groupBy(F.col("node").alias("src")).agg(
         F.min("first").alias("first")).select("src", F.col("first.node").alias("dst"))
-    pairs = tested = stored(spark, pairs, "pairs")
+    marks = copies.select("node", "marks")
+    tested = pairs = stored(spark, _alike(pairs, marks, options), "pairs")
     links = stored(spark, _verified(spark, docs, pairs, options), "links")
     nodes = copies.select("node")
     width = 8
@@ -194,13 +221,9 @@ def near_duplicate_classes(docs: DataFrame, options: NearDuplicateOptions = Near
         places = apart.withColumn("place", F.row_number().over(Window.partitionBy("band").orderBy("rank")))
         leaders = places.where(F.col("place") <= width).select(
             "band", F.col("rank").alias("leader"), F.col("component").alias("other"))
-        # Two classes meet at most once in a band, so each of these lists has at most ``bands`` pairs.
-        meetings = apart.join(leaders, "band").where("rank > leader").groupBy("component", "other").agg(
-            F.count("*").alias("n"),
-            F.collect_set(F.struct(F.col("rank.node").alias("src"), F.col("leader.node").alias("dst"))).alias("pairs"))
-        fresh = stored(spark, (
-            meetings.where(F.col("n") >= options.shared_bands).select(F.inline("pairs")).distinct()
-            .join(tested, ["src", "dst"], "left_anti")), "pairs")
+        meetings = apart.join(leaders, "band").where("rank > leader").select(
+            F.col("rank.node").alias("src"), F.col("leader.node").alias("dst")).distinct()
+        fresh = stored(spark, _alike(meetings.join(tested, ["src", "dst"], "left_anti"), marks, options), "pairs")
         if fresh.isEmpty():
             break
         links = stored(spark, links.unionByName(_verified(spark, docs, fresh, options)), "links")

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
+from collections import Counter
 
 import pytest
 
 from qastar.llm.line_dedup import dedup_lines, drop_repeated_lines
-from qastar.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from qastar.llm.near_duplicates import (
+    NearDuplicateOptions,
+    _band_keys,
+    drop_near_duplicates,
+    near_duplicate_classes,
+    signatures,
+)
 from qastar.llm.personal_data import mask_personal_data, personal_data
 from qastar.llm.repetition import RepetitionLimits, drop_repetitive, measure, repetition_report
 
@@ -85,6 +93,30 @@ def test_near_duplicates_share_a_class(spark):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def similarity(a: str, b: str) -> float:
+    a, b = (Counter(zip(*(t.split()[k:] for k in range(5)))) for t in (a, b))
+    return (a & b).total() / (a | b).total()
+
+
+@pytest.mark.parametrize("groups, length, bands, rows", [(10, 40, 36, 8)])
+def test_all_like_texts_that_share_a_band_share_a_class(spark, groups, length, bands, rows):
+    options = NearDuplicateOptions(bands=bands, rows=rows)
+    docs = []
+    for group in range(groups):
+        # Each text changes six words of the one before it, so the ends of a group have little in common.
+        words = prose(group, 120).split()
+        for k in range(length):
+            docs.append((1000 * group + k, " ".join(words)))
+            at = k * 12 % 120
+            words[at:at + 6] = prose(5000 + 100 * group + k, 6).split()
+    found = near_duplicate_classes(spark.createDataFrame(docs, "doc_id long, text string"), options).collect()
+    classes = {r.doc_id: r.class_id for r in found}
+    keys = [set(k) for k in _band_keys(signatures([t for _, t in docs], options)[0], options).tolist()]
+    for (x, (i, a)), (y, (j, b)) in itertools.combinations(enumerate(docs), 2):
+        if classes[i] != classes[j] and keys[x] & keys[y]:
+            assert similarity(a, b) < options.similarity
+
+
 # Addresses and numbers below are made up; the card, account and phone numbers are published examples.
 SPANS = [
     ("write a@b.c%d@e.org now", ["email:6:11", "email:11:19"]),
