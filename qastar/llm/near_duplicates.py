@@ -12,8 +12,9 @@ than all registers of a document ends a process early.
 Registers are joined in bands. Documents that share a band are candidates.
 The share of all registers on which two candidates agree tells those that met
 by chance, and the overlap of the others' shingle multisets decides. A band shared by many
-documents is never expanded into pairs: its members are compared with the
-most central of them, and only what stays apart is compared again.
+documents is not expanded into all pairs: its members are compared with the
+most central of them, then take turns to meet the members of other classes,
+until all pairs that are still in different classes have met.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -34,6 +35,10 @@ from qastar.llm.words import hash_words, mixed, shingles
 from qastar.operators.graph import connected_components
 
 
+# How many times more members of a band have had their turn after each round.
+_TURN = 32
+
+
 @dataclass(frozen=True)
 class NearDuplicateOptions:
     """``bands`` of ``rows`` registers find candidates; pairs of ``similarity`` or more are duplicates.
@@ -186,6 +191,23 @@ def _repeats(table: DataFrame) -> bool:
     return table.groupBy("doc_id").count().where("count > 1").limit(1).count() > 0
 
 
+def _meetings(spark: SparkSession, members: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
+    """(src, dst): members whose turn it is, each with the members of other classes in its bands that had no turn yet."""
+    held = members.where(F.col("turn") >= turn).join(labels, "node")
+    sizes = held.groupBy("band", "component").agg(F.count("*").alias("n"))
+    # Most bands hold a single class. In the others, members of the largest class never meet each other.
+    largest = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
+                                        F.count("*").alias("classes")).where("classes > 1")
+    held = stored(spark, held.join(largest, "band").select(
+        "band", "node", "turn", "component", (F.col("component") == F.col("largest")).alias("in_largest")), "apart")
+    leaders = held.where(F.col("turn") == turn).select(
+        "band", F.col("node").alias("leader"), F.col("component").alias("other"), F.col("in_largest").alias("leads_largest"))
+    met = held.where("not in_largest").join(leaders, "band").unionByName(
+        held.where("in_largest").join(leaders.where("not leads_largest"), "band"))
+    return met.where((F.col("component") != F.col("other")) & ((F.col("turn") > turn) | (F.col("node") > F.col("leader")))).select(
+        F.col("node").alias("src"), F.col("leader").alias("dst")).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, options: NearDuplicateOptions = NearDuplicateOptions()) -> DataFrame:
     """(doc_id, class_id, class_size): near-duplicate documents share a class, named by its smallest doc_id.
 
@@ -210,24 +232,20 @@ def near_duplicate_classes(docs: DataFrame, options: NearDuplicateOptions = Near
     pairs = members.join(first, "band").where("rank > first").groupBy(F.col("node").alias("src")).agg(
         F.min("first").alias("first")).select("src", F.col("first.node").alias("dst"))
     marks = copies.select("node", "marks")
-    tested = pairs = stored(spark, _alike(pairs, marks, options), "pairs")
+    pairs = stored(spark, _alike(pairs, marks, options), "pairs")
     links = stored(spark, _verified(spark, docs, pairs, options), "links")
-    nodes = copies.select("node")
-    width = 8
-    while True:
+    # About _TURN members of the largest band have the turn 0, _TURN^2 the turns 0 and 1, and so on.
+    largest = shared.agg(F.coalesce(F.max("n"), F.lit(1))).first()[0]
+    part = F.pmod(F.xxhash64("node"), F.lit(1 << 40)) / float(1 << 40)
+    members = members.select("node", "band", F.floor(
+        F.log(F.greatest(part * largest, F.lit(1.0))) / math.log(_TURN)).alias("turn"))
+    nodes, last = copies.select("node"), int(math.log(largest) / math.log(_TURN))
+    for turn in range(last + 1):
         labels = stored(spark, connected_components(nodes, links), "labels")
-        # What a band still holds apart: the first member of each class in it, against the first few classes.
-        apart = members.join(labels, "node").groupBy("band", "component").agg(F.min("rank").alias("rank"))
-        places = apart.withColumn("place", F.row_number().over(Window.partitionBy("band").orderBy("rank")))
-        leaders = places.where(F.col("place") <= width).select(
-            "band", F.col("rank").alias("leader"), F.col("component").alias("other"))
-        meetings = apart.join(leaders, "band").where("rank > leader").select(
-            F.col("rank.node").alias("src"), F.col("leader.node").alias("dst")).distinct()
-        fresh = stored(spark, _alike(meetings.join(tested, ["src", "dst"], "left_anti"), marks, options), "pairs")
-        if fresh.isEmpty():
-            break
-        links = stored(spark, links.unionByName(_verified(spark, docs, fresh, options)), "links")
-        tested, width = tested.unionByName(fresh), width * 8
+        fresh = stored(spark, _alike(_meetings(spark, members, labels, turn), marks, options), "pairs")
+        if not fresh.isEmpty():
+            links = stored(spark, links.unionByName(_verified(spark, docs, fresh, options)), "links")
+    labels = stored(spark, connected_components(nodes, links), "labels")
 
     classes = signed.select("doc_id", "copy").join(
         copies.select("copy", "node"), "copy").join(labels, "node").groupBy("doc_id").agg(

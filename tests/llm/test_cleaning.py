@@ -98,7 +98,7 @@ def similarity(a: str, b: str) -> float:
     return (a & b).total() / (a | b).total()
 
 
-@pytest.mark.parametrize("groups, length, bands, rows", [(10, 40, 36, 8)])
+@pytest.mark.parametrize("groups, length, bands, rows", [(10, 40, 36, 8), (40, 4, 3, 4)])
 def test_all_like_texts_that_share_a_band_share_a_class(spark, groups, length, bands, rows):
     options = NearDuplicateOptions(bands=bands, rows=rows)
     docs = []
