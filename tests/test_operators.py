@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from qastar.operators import dedup, graph, merge, quality, quantiles, similarity
 from qastar.operators.joins import broadcast_if_small, with_child_count
+from qastar.operators.ranking import ranked
 
 
 def test_latest_by_key_keeps_newest_and_collapses_repeats(spark):
@@ -189,3 +190,16 @@ def test_connected_components_equal_union_find_on_random_graphs(spark):
     nodes = spark.createDataFrame([(v,) for v in sorted(node_ids)], "node long")
     got = dict(graph.connected_components(nodes, spark.createDataFrame(edges, "src long, dst long")).collect())
     assert got == want
+
+
+def test_ranks_are_exact_in_groups_that_span_tasks(spark):
+    rng = random.Random(4)
+    rows = [(rng.choice(["hot"] * 8 + ["cold", "cool", None]), rng.randint(0, 50), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "tag string, score int, id int")
+    found = ranked(df, [F.desc("score"), F.asc("id")], by=["tag"]).collect()
+    by_tag = {t: sorted((-s, i) for u, s, i in rows if u == t) for t in ("hot", "cold", "cool")}
+    assert {(r.tag, r.id, r["rank"]) for r in found} == {
+        (t, i, n + 1) for t, held in by_tag.items() for n, (_, i) in enumerate(held)}
+    whole = ranked(df, [F.asc("id")], name="place").collect()
+    assert all(r.place == r.id + 1 for r in whole) and len(whole) == 3000
+    assert ranked(df.limit(0), [F.asc("id")]).count() == 0
