@@ -13,8 +13,9 @@ Registers are joined in bands. Documents that share a band are candidates.
 The share of all registers on which two candidates agree tells those that met
 by chance, and the overlap of the others' shingle multisets decides. A band shared by many
 documents is not expanded into all pairs: its members are compared with the
-most central of them, then take turns to meet the members of other classes,
-until all pairs that are still in different classes have met.
+most central of them. If they are still in several classes, a small band lets
+members of different classes meet; a crowded one is split by further registers,
+again and again, until its parts are small.
 """
 
 from __future__ import annotations
@@ -35,8 +36,11 @@ from qastar.llm.words import hash_words, mixed, shingles
 from qastar.operators.graph import connected_components
 
 
-# How many times more members of a band have had their turn after each round.
-_TURN = 32
+# Members of different classes meet in a band if no more than this many are outside its largest class, so
+# each member meets a bounded number of others. Any other band is split, in _WAYS ways, by _FURTHER registers.
+_CROWD = 16
+_WAYS = 5
+_FURTHER = 4
 
 
 @dataclass(frozen=True)
@@ -44,7 +48,8 @@ class NearDuplicateOptions:
     """``bands`` of ``rows`` registers find candidates; pairs of ``similarity`` or more are duplicates.
 
     With the defaults a pair at the threshold shares a band with probability
-    1 - (1 - 0.8^8)^36 = 0.999.
+    1 - (1 - 0.8^8)^36 = 0.999. It stays together when a crowded band is split
+    with probability 1 - (1 - 0.8^4)^5 = 0.93, and shares six bands on average.
     """
 
     shingle_words: int = 5
@@ -54,8 +59,8 @@ class NearDuplicateOptions:
 
     @property
     def least_agreement(self) -> float:
-        """Six standard deviations below the agreement of a pair at the threshold; no more than 1 in 10^7 such pairs has less."""
-        return self.similarity - 6 * math.sqrt(self.similarity * (1 - self.similarity) / (self.bands * self.rows))
+        """Four standard deviations below the agreement of a pair at the threshold; 1 in 30,000 such pairs has less."""
+        return self.similarity - 4 * math.sqrt(self.similarity * (1 - self.similarity) / (self.bands * self.rows))
 
 
 def _uniform(state: np.ndarray) -> np.ndarray:
@@ -191,21 +196,41 @@ def _repeats(table: DataFrame) -> bool:
     return table.groupBy("doc_id").count().where("count > 1").limit(1).count() > 0
 
 
-def _meetings(spark: SparkSession, members: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
-    """(src, dst): members whose turn it is, each with the members of other classes in its bands that had no turn yet."""
-    held = members.where(F.col("turn") >= turn).join(labels, "node")
-    sizes = held.groupBy("band", "component").agg(F.count("*").alias("n"))
-    # Most bands hold a single class. In the others, members of the largest class never meet each other.
-    largest = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
-                                        F.count("*").alias("classes")).where("classes > 1")
-    held = stored(spark, held.join(largest, "band").select(
-        "band", "node", "turn", "component", (F.col("component") == F.col("largest")).alias("in_largest")), "apart")
-    leaders = held.where(F.col("turn") == turn).select(
-        "band", F.col("node").alias("leader"), F.col("component").alias("other"), F.col("in_largest").alias("leads_largest"))
-    met = held.where("not in_largest").join(leaders, "band").unionByName(
-        held.where("in_largest").join(leaders.where("not leads_largest"), "band"))
-    return met.where((F.col("component") != F.col("other")) & ((F.col("turn") > turn) | (F.col("node") > F.col("leader")))).select(
-        F.col("node").alias("src"), F.col("leader").alias("dst")).distinct()
+def _mixed(members: DataFrame, labels: DataFrame, crowd: int | None) -> DataFrame:
+    """Members of bands that hold several classes: (band, node, component, in_largest, crowded, leader, led).
+
+    ``in_largest`` tells the members of the band's largest class, ``leader``
+    is one member of the band and ``led`` its class. A band is crowded with more
+    than ``crowd`` members outside its largest class.
+    """
+    held = members.join(labels, "node")
+    anyone = F.min(F.struct(F.xxhash64("band", "node").alias("order"), "node", "component"))
+    classes = held.groupBy("band", "component").agg(F.count("*").alias("n"), anyone.alias("leader"))
+    bands = classes.groupBy("band").agg(
+        F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("largest"), F.min("leader").alias("leader"),
+        F.count("*").alias("classes")).where("classes > 1")
+    return held.join(bands, "band").select(
+        "band", "node", "component", (F.col("component") == F.col("largest.component")).alias("in_largest"),
+        (F.lit(crowd is not None) & (F.col("n") - F.col("largest.n") > (crowd or 0))).alias("crowded"),
+        F.col("leader.node").alias("leader"), F.col("leader.component").alias("led"))
+
+
+def _meetings(mixed: DataFrame) -> DataFrame:
+    """(src, dst): all pairs of different classes in a band; in a crowded one each member with the leader."""
+    small = mixed.where("not crowded")
+    other = small.where("not in_largest").select("band", F.col("node").alias("dst"), F.col("component").alias("other"))
+    met = small.join(other, "band").where("component != other and (in_largest or node > dst)").select("node", "dst")
+    led = mixed.where("crowded and component != led").select("node", F.col("leader").alias("dst"))
+    return met.union(led).select(F.greatest("node", "dst").alias("src"), F.least("node", "dst").alias("dst")).distinct()
+
+
+def _parts(mixed: DataFrame, marks: DataFrame, size: int, level: int) -> DataFrame:
+    """(node, band): the parts that members of crowded bands fall into by further registers, ``_WAYS`` for each band."""
+    crowded = mixed.where("crowded").groupBy("node").agg(F.collect_list("band").alias("bands"))
+    ways = F.explode(F.array(*map(F.lit, range(_WAYS)))).alias("way")
+    each = crowded.join(marks, "node").select("node", "marks", F.explode("bands").alias("band")).select("*", ways)
+    at = F.pmod(F.xxhash64("band", "way", F.lit(level)), F.lit(max(1, size - _FURTHER))).cast("int") + 1
+    return each.select("node", F.xxhash64("band", "way", F.substring("marks", at, F.lit(_FURTHER))).alias("band"))
 
 
 def near_duplicate_classes(docs: DataFrame, options: NearDuplicateOptions = NearDuplicateOptions()) -> DataFrame:
@@ -234,17 +259,18 @@ def near_duplicate_classes(docs: DataFrame, options: NearDuplicateOptions = Near
     marks = copies.select("node", "marks")
     pairs = stored(spark, _alike(pairs, marks, options), "pairs")
     links = stored(spark, _verified(spark, docs, pairs, options), "links")
-    # About _TURN members of the largest band have the turn 0, _TURN^2 the turns 0 and 1, and so on.
-    largest = shared.agg(F.coalesce(F.max("n"), F.lit(1))).first()[0]
-    part = F.pmod(F.xxhash64("node"), F.lit(1 << 40)) / float(1 << 40)
-    members = members.select("node", "band", F.floor(
-        F.log(F.greatest(part * largest, F.lit(1.0))) / math.log(_TURN)).alias("turn"))
-    nodes, last = copies.select("node"), int(math.log(largest) / math.log(_TURN))
-    for turn in range(last + 1):
+    nodes, level, members = copies.select("node"), 0, members.select("node", "band")
+    size = options.bands * options.rows
+    while True:
         labels = stored(spark, connected_components(nodes, links), "labels")
-        fresh = stored(spark, _alike(_meetings(spark, members, labels, turn), marks, options), "pairs")
+        mixed = stored(spark, _mixed(members, labels, _CROWD if level * _FURTHER < size else None), "mixed-bands")
+        fresh = stored(spark, _alike(_meetings(mixed), marks, options), "pairs")
         if not fresh.isEmpty():
             links = stored(spark, links.unionByName(_verified(spark, docs, fresh, options)), "links")
+        if mixed.where("crowded").isEmpty():
+            break
+        members = stored(spark, _parts(mixed, marks, size, level), "parts")
+        level += 1
     labels = stored(spark, connected_components(nodes, links), "labels")
 
     classes = signed.select("doc_id", "copy").join(

@@ -26,8 +26,10 @@ from qastar.llm.inputs import read_table, text_session
 
 MAX_LENGTH = 4096
 END_OF_DOCUMENT = 2
-# Encoded words that one Python worker remembers; past this it starts afresh.
+# Encoded words that one Python worker remembers during a task, and from one task to the next; past
+# this it starts afresh. Spark reuses workers for other jobs, where what they remember only takes memory.
 REMEMBERED_WORDS = 2_000_000
+KEPT_WORDS = 200_000
 
 
 class WordEncoder:
@@ -67,6 +69,11 @@ class WordEncoder:
         self.ids = np.concatenate([self.ids, np.delete(ids, ends), np.array([i for x in rest for i in x], np.uint32)])
         self.first = np.concatenate([self.first, self.first[-1] + np.cumsum([*lengths, *(len(x) for x in rest)])])
 
+    def rest(self) -> None:
+        """End a task."""
+        if len(self.places) > KEPT_WORDS:
+            self.forget()
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text and the id that ends a document; a null text has only the latter."""
         if len(self.places) > REMEMBERED_WORDS:
@@ -125,6 +132,7 @@ def pack(docs: DataFrame, tokenizer_path: str, max_length: int = MAX_LENGTH) ->
                 [*(pa.array(rows[name], pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens")),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))],
                 names=list(rows))
+        word_encoder(tokenizer_path).rest()
 
     pieces = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         cut, "doc_id long, start long, length long, doc_tokens long, ids array<int>")
