@@ -8,8 +8,8 @@ Two families of jobs differ in their inputs:
 
 * model jobs follow the cleaning rules row for row (``dedupe=False``), so
   repeated deliveries stay, as the models define;
-* analysis jobs first keep the latest version of each question, answer and
-  catalog tag (``dedupe=True``), so each counts once.
+* analysis jobs read the published analysis layer, which holds the latest
+  version of each question, answer and catalog tag, so each counts once.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from qastar.options import SNAPSHOT_DATE, Options
-from qastar.plans import analyses, build, learning, quality
+from qastar.plans import analyses, analysis_layer, build, catalog, expertise, history, learning, quality
 from qastar.plans.star import SILVER_MODELS, StarSchema
 from qastar.session import prepare, work_path
 from qastar.sources import tables
@@ -37,8 +37,8 @@ def models(spark: SparkSession, root: str, as_of: dt.date = SNAPSHOT_DATE) -> St
 
 
 def deduped(spark: SparkSession, root: str, as_of: dt.date = SNAPSHOT_DATE) -> StarSchema:
-    """Models built from the latest version of each question, answer and tag."""
-    return star(spark, root, dedupe=True, as_of=as_of)
+    """Models built from the latest version of each question, answer and tag, as the analysis layer publishes them."""
+    return analysis_layer.analysis_star(prepare(spark), root, Options(as_of=as_of))
 
 
 def _published(spark: SparkSession, df: DataFrame, layer: str, name: str) -> DataFrame:
@@ -120,8 +120,41 @@ def tags_latest(spark: SparkSession, root: str) -> DataFrame:
     return models(spark, root).tags_latest
 
 
+def dim_users_history(spark: SparkSession, root: str) -> DataFrame:
+    return _published(spark, history.dim_users_history(models(spark, root).silver_users), "gold", "dim_users_history")
+
+
+def analysis_layer_build(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the tables that the analyses start from; one row per table accounts for every input row."""
+    layer = analysis_layer.build_analysis_layer(prepare(spark), root, Options(as_of=SNAPSHOT_DATE), rebuild=True)
+    return layer.read(spark, analysis_layer.ACCOUNTS)
+
+
 # Analyses ------------------------------------------------------------------
 
+def answerer_tag_expertise(spark: SparkSession, root: str) -> DataFrame:
+    s = deduped(spark, root)
+    return expertise.answerer_tag_expertise(s.questions_latest, s.answers_latest, s.question_tags)
+
+
+def open_question_experts(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    s = deduped(spark, root)
+    ranks = expertise.answerer_tag_expertise(s.questions_latest, s.answers_latest, s.question_tags)
+    return expertise.open_question_experts(s.fact_questions, s.question_tags, ranks, s.dim_users, k)
+
+
+def backlog_history_monthly(spark: SparkSession, root: str) -> DataFrame:
+    s = deduped(spark, root)
+    return history.backlog_history_monthly(s.questions_latest, s.answers_latest)
+
+
+def tag_churn_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Tags in use, new and gone per month; the table ``tag_months`` keeps each tag's first and last month."""
+    s = deduped(spark, root)
+    used = history.tag_use_monthly(s.questions_latest, s.question_tags)
+    return history.tag_churn_monthly(used, _published(spark, history.tag_months(used), "gold", "tag_months"))
+
+
 def question_detail(spark: SparkSession, root: str) -> DataFrame:
     return deduped(spark, root).question_detail
 
@@ -335,6 +368,11 @@ def dq_suite(spark: SparkSession, root: str, materialize: bool = True) -> DataFr
     return quality.suite(model_frames(spark, root, materialize))
 
 
+def dq_question_detail(spark: SparkSession, root: str) -> DataFrame:
+    s = deduped(spark, root)
+    return quality.question_detail_checks(s.question_detail, s.fact_questions, s.dim_users)
+
+
 def raw_validation(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Problem counts per raw table; rows without a key are written to a quarantine folder."""
     raw = RawTables.from_parquet(prepare(spark), root)
@@ -352,3 +390,10 @@ def star_schema_build(
     return build.build_star_schema(
         spark, raw, target or work_path(spark, "warehouse"), Options(as_of=as_of), source=root
     )
+
+
+def model_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every model as a named table of its layer's schema; one row per column says how many NULLs it has."""
+    s = models(spark, root)
+    frames = {name: getattr(s, name) for name in (*build.SILVER, *build.GOLD, *build.SEMANTIC)}
+    return catalog.publish_catalog(spark, frames, work_path(spark, "catalog"))

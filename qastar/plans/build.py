@@ -18,7 +18,7 @@ from qastar.functions import is_integer_text, is_timestamp_text
 from qastar.options import Options
 from qastar.plans import gold, report, silver
 from qastar.sources import tables
-from qastar.sources.raw import RAW_TABLES, RawTables
+from qastar.sources.raw import RAW_TABLES, RawTables, table_path
 
 SILVER = ("silver_questions", "silver_answers", "silver_users", "silver_tags")
 GOLD = (
@@ -42,7 +42,7 @@ def build_star_schema(
     tables' files. A restart reuses only tables with the same signature, so
     changed input is built anew from the first layer on.
     """
-    fingerprint = tables.input_fingerprint(raw.questions, raw.answers, raw.users, raw.tags) if source else ""
+    fingerprint = tables.files_fingerprint(spark, *(table_path(source, t) for t in RAW_TABLES)) if source else ""
     signature = tables.build_signature(source=source, files=fingerprint, **options.__dict__)
     counts: list[tuple[str, int]] = []
 

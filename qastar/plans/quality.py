@@ -171,3 +171,42 @@ def suite(models: Mapping[str, DataFrame]) -> DataFrame:
         orphans = q.orphan_values(models[cm], cm, cc, models[pm], pm, pc)
         parts.append(offending(orphans, cm, "relationships", cc))
     return _union(parts)
+
+
+DQ_QUESTION_DETAIL = """
+SELECT unnest(['not_null', 'not_null', 'not_null', 'not_null', 'not_null', 'not_null',
+    'unique', 'relationships', 'relationships', 'accepted_values', 'accepted_values', 'expression']) AS check,
+  unnest(['question_id', 'creation_month', 'answer_count', 'view_count', 'has_answers', 'has_accepted_answer',
+    'question_id', 'question_id', 'asker_user_id', 'has_answers', 'has_accepted_answer', 'answer_count >= 0']) AS column,
+  unnest([count_if(question_id IS NULL), count_if(creation_month IS NULL), count_if(answer_count IS NULL),
+    count_if(view_count IS NULL), count_if(has_answers IS NULL), count_if(has_accepted_answer IS NULL),
+    (SELECT count(*) FROM (SELECT question_id FROM question_detail WHERE question_id IS NOT NULL GROUP BY ALL HAVING count(*) > 1)),
+    count(DISTINCT question_id) FILTER (question_id NOT IN (SELECT question_id FROM fact_questions WHERE question_id IS NOT NULL)),
+    count(DISTINCT asker_user_id) FILTER (asker_user_id NOT IN (SELECT user_id FROM dim_users WHERE user_id IS NOT NULL)),
+    0, 0, count_if(answer_count < 0)]) AS failures
+FROM question_detail"""
+
+
+def question_detail_checks(detail: DataFrame, fact_questions: DataFrame, dim_users: DataFrame) -> DataFrame:
+    """(check, column, failures) of every rule for the report at question level, zero failures included.
+
+    Failures are rows for missing values and row rules, and distinct offending
+    values for the rest.
+    """
+    def values(check: str, column: str, offending: DataFrame) -> DataFrame:
+        return offending.agg(F.count(F.lit(1)).alias("failures")).select(
+            F.lit(check).alias("check"), F.lit(column).alias("column"), "failures")
+
+    required = ["question_id", "creation_month", "answer_count", "view_count", "has_answers", "has_accepted_answer"]
+    return _union([
+        q.null_counts(detail, "question_detail", required).select(F.lit("not_null").alias("check"), "column", "failures"),
+        values("unique", "question_id", q.duplicate_values(detail, "question_detail", "question_id")),
+        values("relationships", "question_id", q.orphan_values(
+            detail, "question_detail", "question_id", fact_questions, "fact_questions", "question_id")),
+        values("relationships", "asker_user_id", q.orphan_values(
+            detail, "question_detail", "asker_user_id", dim_users, "dim_users", "user_id")),
+        *[values("accepted_values", c, q.unexpected_values(detail, "question_detail", c, [True, False]))
+          for c in ("has_answers", "has_accepted_answer")],
+        q.expression_failures(detail, "question_detail", ["answer_count >= 0"]).select(
+            F.lit("expression").alias("check"), F.col("rule").alias("column"), "failures"),
+    ])

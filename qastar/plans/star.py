@@ -47,6 +47,11 @@ class StarSchema:
             self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
         return self
 
+    def reading(self, **models: DataFrame) -> "StarSchema":
+        """Take the named models from these tables. Call before using any other model."""
+        self.__dict__.update(models)
+        return self
+
     # Silver
     @functools.cached_property
     def silver_questions(self) -> DataFrame:

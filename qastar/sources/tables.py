@@ -1,75 +1,107 @@
-"""Publishing models as Parquet tables, one folder per layer.
-
-A table is written with ``mode("overwrite")``, so a rerun replaces it instead
-of adding rows, and readers of a committed table only ever see whole job
-output (Spark commits the files of a write job together). After a table is
-written, a one-row progress record (model, rows, build signature) is written
-beside it; a restarted build skips models whose record matches its own
-signature and rewrites the rest.
+"""Publishing tables in generations that readers switch to in one step.
+
+A run writes its tables to a new folder, their generation, and then adds one
+small record that names it. Readers follow the newest record, so they see all
+tables of a run or none. A stopped run leaves nothing that a reader sees, and a
+table read earlier stays readable when its job runs again.
+
+A generation that no record names any more, or that newer ones have replaced,
+is not deleted here; remove it when no reader is left.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import json
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_RECORD = "number long, generation string, signature string, rows map<string,long>"
 
-def table_location(base: str, layer: str, name: str) -> str:
-    return f"{base.rstrip('/')}/{layer}/{name}"
 
+@dataclasses.dataclass(frozen=True)
+class Published:
+    """The newest finished generation in ``folder``; ``rows`` counts the rows of each table."""
 
-def _progress_location(base: str, layer: str, name: str) -> str:
-    return f"{base.rstrip('/')}/_progress/{layer}/{name}"
+    folder: str
+    number: int
+    generation: str
+    signature: str
+    rows: dict[str, int]
 
-
-def read_table(spark: SparkSession, base: str, layer: str, name: str) -> DataFrame:
-    """Read a published table."""
-    return spark.read.parquet(table_location(base, layer, name))
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        return spark.read.parquet(f"{self.folder}/{self.generation}/{name}")
 
 
-def completed_rows(spark: SparkSession, base: str, layer: str, name: str, signature: str) -> int | None:
-    """Rows of a table written by a build with ``signature``, or None if it must be (re)built."""
+def read_records(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The records under ``path``, or None if there are none yet. Records that can't be read are an error."""
     try:
-        rows = spark.read.json(_progress_location(base, layer, name)).collect()
-    except AnalysisException:
+        return spark.read.schema(schema).json(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    if len(rows) == 1 and rows[0]["signature"] == signature:
-        return int(rows[0]["rows"])
-    return None
-
-
-def publish(
-    spark: SparkSession,
-    df: DataFrame,
-    base: str,
-    layer: str,
-    name: str,
-    signature: str,
-) -> int:
-    """Write ``df`` as table ``layer/name`` (replacing any earlier run) and record its row count.
-
-    The record is first replaced by a pending one, so a build stopped while
-    the table is being rewritten never finds a completed record beside a
-    half-written table: the restart writes the table again.
-    """
-    path = table_location(base, layer, name)
-    _write_record(spark, base, layer, name, -1, _PENDING + signature)
-    df.write.mode("overwrite").parquet(path)
-    rows = spark.read.parquet(path).count()
-    _write_record(spark, base, layer, name, rows, signature)
-    return rows
 
 
-# Prefix of the signature in the record of a table that is being written.
-_PENDING = "pending:"
+def newest(spark: SparkSession, folder: str) -> Published | None:
+    """The newest finished generation in ``folder``, or None before the first."""
+    records = read_records(spark, f"{folder}/_records", _RECORD)
+    row = records and records.orderBy(F.desc("number"), F.desc("generation")).first()
+    return Published(folder, row["number"], row["generation"], row["signature"], row["rows"]) if row else None
+
+
+class Generation:
+    """A new generation of the tables in ``folder``; readers see it once ``finish`` has recorded it."""
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self.folder = spark, folder
+        self.name = uuid.uuid4().hex
+        self.rows: dict[str, int] = {}
 
-def _write_record(spark: SparkSession, base: str, layer: str, name: str, rows: int, signature: str) -> None:
-    record = spark.createDataFrame([(name, rows, signature)], "model string, rows long, signature string")
-    record.coalesce(1).write.mode("overwrite").json(_progress_location(base, layer, name))
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as table ``name`` and return the written table."""
+        path = f"{self.folder}/{self.name}/{name}"
+        df.write.parquet(path)
+        written = self.spark.read.parquet(path)
+        self.rows[name] = written.count()
+        return written
+
+    def finish(self, signature: str) -> Published:
+        """Switch readers to this generation."""
+        before = newest(self.spark, self.folder)
+        number = before.number + 1 if before else 1
+        record = self.spark.createDataFrame([(number, self.name, signature, self.rows)], _RECORD)
+        record.coalesce(1).write.mode("append").json(f"{self.folder}/_records")
+        return Published(self.folder, number, self.name, signature, self.rows)
+
+
+def table_location(base: str, layer: str, name: str) -> str:
+    return f"{base.rstrip('/')}/{layer}/{name}"
+
+
+def read_table(spark: SparkSession, base: str, layer: str, name: str) -> DataFrame:
+    """Read a published table."""
+    folder = table_location(base, layer, name)
+    found = newest(spark, folder)
+    if found is None:
+        raise FileNotFoundError(f"no table was published under {folder}")
+    return found.read(spark, name)
+
+
+def completed_rows(spark: SparkSession, base: str, layer: str, name: str, signature: str) -> int | None:
+    """Rows of a table published by a build with ``signature``, or None if it must be (re)built."""
+    found = newest(spark, table_location(base, layer, name))
+    return found.rows[name] if found and found.signature == signature else None
+
+
+def publish(spark: SparkSession, df: DataFrame, base: str, layer: str, name: str, signature: str) -> int:
+    """Publish ``df`` as table ``layer/name`` in place of any earlier run, and return its row count."""
+    generation = Generation(spark, table_location(base, layer, name))
+    generation.write(name, df)
+    return generation.finish(signature).rows[name]
 
 
 def build_signature(**settings: object) -> str:
@@ -77,18 +109,17 @@ def build_signature(**settings: object) -> str:
     return json.dumps({k: str(v) for k, v in sorted(settings.items())}, sort_keys=True)
 
 
-def input_fingerprint(*inputs: DataFrame) -> str:
-    """A text that changes when the files behind ``inputs`` do: their names, sizes and times of change."""
-    marks = []
-    for df in inputs:
-        files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-        n, total = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
-        marks.append(f"{n}:{total}")
-    return ",".join(marks)
+def files_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A text that changes when the files under ``paths`` do: their names, sizes and times of change.
+
+    Only folders are listed; no file is opened.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    marks = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    n, total = files.agg(F.count(F.lit(1)), F.sum(marks)).first()
+    return f"{n}:{total}"
 
 
 def counts_frame(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     """(model, rows) as a DataFrame, in build order."""
-    return spark.createDataFrame(counts, "model string, rows long").select(
-        "model", F.col("rows").cast("long")
-    )
+    return spark.createDataFrame(counts, "model string, rows long")

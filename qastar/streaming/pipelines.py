@@ -6,9 +6,9 @@ any order and split), and keeps a table current:
 * ``start_silver_questions`` appends cleaned questions through the file sink,
   whose commit log makes the output exactly-once across restarts.
 * ``start_answer_counts``, ``start_trending_tags`` and ``start_dim_users``
-  upsert into tables with ``merge_into``. Read these with ``read_answer_counts``,
-  ``read_trending_tags`` and ``upserts.read_users``, which keep one row per key;
-  a micro-batch replayed after a restart leaves them unchanged.
+  upsert into tables with one row per key. Read these with ``read_answer_counts``,
+  ``read_trending_tags`` and ``upserts.read_users``; a micro-batch replayed
+  after a restart leaves them unchanged.
 
 All jobs restart from their checkpoint folder. ``trigger_available_now``
 processes what has arrived and stops; otherwise the query runs continuously
@@ -19,12 +19,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from qastar.functions import parse_tag_list, utc_date
-from qastar.operators.merge import BUCKET, DEFAULT_BUCKETS, bucket_of, merge_into, read_merged
+from qastar.operators.merge import DEFAULT_BUCKETS, merge_into, read_merged
 from qastar.plans import silver, upserts
 from qastar.session import prepare
 from qastar.sources.raw import RAW_SCHEMAS
@@ -47,6 +47,12 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
+def start_batches(stream: DataFrame, per_batch, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
+    """Hand each micro-batch of ``stream`` to ``per_batch(rows, batch_id)``."""
+    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
 def start_silver_questions(
     spark: SparkSession,
     source: str,
@@ -68,13 +74,22 @@ def start_silver_questions(
     return _trigger(writer, trigger_available_now, interval).start()
 
 
+ANSWER_COUNTS = "question_id long, answers long, first_answer_ts timestamp, last_answer_ts timestamp"
+TAG_DAYS = "tag string, day date, questions long"
+
+
+def _time_range() -> list[Column]:
+    return [F.min("first_answer_ts").alias("first_answer_ts"), F.max("last_answer_ts").alias("last_answer_ts")]
+
+
+def _each_answer(df: DataFrame) -> DataFrame:
+    """One row per answer of a question with its widest time range."""
+    return df.groupBy("question_id", "answer_id").agg(*_time_range())
+
+
 def _grown(df: DataFrame) -> DataFrame:
-    """One row per question: the largest count and widest time range seen (idempotent)."""
-    return df.groupBy("question_id").agg(
-        F.max("answers").alias("answers"),
-        F.min("first_answer_ts").alias("first_answer_ts"),
-        F.max("last_answer_ts").alias("last_answer_ts"),
-    )
+    """One row per question: the largest count and widest time range seen."""
+    return df.groupBy("question_id").agg(F.max("answers").alias("answers"), *_time_range())
 
 
 def start_answer_counts(
@@ -90,47 +105,30 @@ def start_answer_counts(
 ) -> StreamingQuery:
     """Keep per question the number of distinct answers and the first and last answer times.
 
-    ``state`` holds every (question_id, answer_id) seen, in folders by
-    question; each batch adds its answers there, then recomputes the
-    touched questions from the state buckets they live in (the other buckets
-    are not read) and upserts them into ``target``. A repeated answer row
-    never adds to a count.
+    ``state`` holds every (question_id, answer_id) seen, in buckets by
+    question. Each batch adds its answers there, then counts anew the
+    questions of the buckets that it touched. A repeated answer row never adds
+    to a count.
     """
     stream = read_raw_stream(spark, "v_answers", source, files_per_batch)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        answers = (
-            batch.where(F.col("answer_id").isNotNull() & F.col("question_id").isNotNull())
-            .groupBy("question_id", "answer_id")
-            .agg(F.min("creation_date").alias("first_answer_ts"), F.max("creation_date").alias("last_answer_ts"))
-            .checkpoint(eager=True)
-        )
-        if answers.isEmpty():
-            return
-        merge_into(answers, state, ["question_id"], buckets)
-        touched = answers.select("question_id").distinct()
-        # At most ``buckets`` rows: the bucket folders that hold the touched questions.
-        folders = F.broadcast(touched.select(bucket_of(["question_id"], buckets).alias(BUCKET)).distinct())
-        per_question = (
-            spark.read.parquet(state)
-            .join(folders, BUCKET, "left_semi")
-            .join(touched, "question_id", "left_semi")
-            .groupBy("question_id")
-            .agg(
-                F.count_distinct("answer_id").alias("answers"),
-                F.min("first_answer_ts").alias("first_answer_ts"),
-                F.max("last_answer_ts").alias("last_answer_ts"),
-            )
-        )
-        merge_into(per_question, target)
+        answers = batch.where("answer_id is not null").select(
+            "question_id", "answer_id", F.col("creation_date").alias("first_answer_ts"),
+            F.col("creation_date").alias("last_answer_ts"))
+        touched = merge_into(_each_answer(answers), state, ["question_id"], _each_answer, buckets)
+        if touched:
+            counted = read_merged(spark, state, touched).groupBy("question_id").agg(
+                F.count("answer_id").alias("answers"), *_time_range())
+            merge_into(counted, target, ["question_id"], _grown, buckets)
 
-    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger_available_now, interval).start()
+    return start_batches(stream, per_batch, checkpoint, trigger_available_now, interval)
 
 
-def read_answer_counts(spark: SparkSession, target: str) -> DataFrame | None:
-    """The table that ``start_answer_counts`` keeps, or None before its first answer."""
-    return read_merged(spark, target, _grown)
+def read_answer_counts(spark: SparkSession, target: str) -> DataFrame:
+    """The table that ``start_answer_counts`` keeps, without rows before its first answer."""
+    found = read_merged(spark, target)
+    return spark.createDataFrame([], ANSWER_COUNTS) if found is None else found
 
 
 def _largest_count(df: DataFrame) -> DataFrame:
@@ -169,7 +167,7 @@ def start_trending_tags(
     )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_into(batch, target)
+        merge_into(batch, target, ["tag", "day"], _largest_count)
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -179,9 +177,10 @@ def start_trending_tags(
     return _trigger(writer, trigger_available_now, interval).start()
 
 
-def read_trending_tags(spark: SparkSession, target: str) -> DataFrame | None:
-    """The table that ``start_trending_tags`` keeps, or None before its first batch."""
-    return read_merged(spark, target, _largest_count)
+def read_trending_tags(spark: SparkSession, target: str) -> DataFrame:
+    """The table that ``start_trending_tags`` keeps, without rows before its first batch."""
+    found = read_merged(spark, target)
+    return spark.createDataFrame([], TAG_DAYS) if found is None else found
 
 
 def start_dim_users(
@@ -200,5 +199,4 @@ def start_dim_users(
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         upserts.merge_users(batch, target, as_of)
 
-    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger_available_now, interval).start()
+    return start_batches(stream, per_batch, checkpoint, trigger_available_now, interval)

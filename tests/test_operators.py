@@ -113,25 +113,33 @@ def test_merge_into_is_order_free_and_idempotent(spark, tmp_path):
     want = sorted(tuple(r) for r in _keep_newest(spark.createDataFrame(rows, schema)).collect())
     for order, path in (((0, 1, 2), tmp_path / "a"), ((2, 0, 1, 1, 2), tmp_path / "b")):
         for i in order:
-            merge.merge_into(spark.createDataFrame(batches[i], schema), str(path))
-        assert sorted(map(tuple, merge.read_merged(spark, str(path), _keep_newest).collect())) == want
-        merge.compact(spark, str(path), f"{path}-compact", _keep_newest)
-        assert sorted(map(tuple, spark.read.parquet(f"{path}-compact").collect())) == want
+            before = merge.read_merged(spark, str(path))
+            merge.merge_into(spark.createDataFrame([*batches[i], (None, 1, "no key")], schema), str(path), ["id"], _keep_newest, 8)
+            # What is stored holds each id once after every batch, and earlier readers keep their table.
+            stored = merge.read_merged(spark, str(path))
+            assert stored.count() == stored.select("id").distinct().count()
+            assert before is None or before.count() > 0
+        assert sorted(map(tuple, merge.read_merged(spark, str(path)).collect())) == want
+    assert merge.replaced_folders(spark, str(tmp_path / "b")).count() > 0
 
 
 def test_a_merge_that_fails_part_way_loses_nothing(spark, tmp_path):
     path, rows = str(tmp_path / "t"), spark.range(100).select("id", F.lit(1).alias("version"))
-    merge.merge_into(rows, path)
-    broken = rows.select("id", F.when(F.col("id") == 99, F.raise_error(F.lit("stop"))).otherwise(2).cast("int").alias("version"))
+    merge.merge_into(rows, path, ["id"], _keep_newest)
+    stop = F.when(F.col("id") == 99, F.raise_error(F.lit("stop"))).otherwise(2).cast("int")
+    broken = rows.select("id", stop.alias("version"))
     with pytest.raises(Exception, match="stop"):
-        merge.merge_into(broken, path)
-    assert merge.read_merged(spark, path, _keep_newest).agg(F.count("*"), F.max("version")).first()[:] == (100, 1)
-    merge.merge_into(rows.where("id < 3").withColumn("version", F.lit(2)), path)
-    assert merge.read_merged(spark, path, _keep_newest).agg(F.count("*"), F.sum("version")).first()[:] == (100, 103)
+        merge.merge_into(broken, path, ["id"], _keep_newest)
+    with pytest.raises(Exception, match="stop"):
+        merge.merge_into(rows.withColumn("version", F.lit(2)), path, ["id"], lambda df: df.withColumn("version", stop))
+    assert merge.read_merged(spark, path).agg(F.count("*"), F.max("version")).first()[:] == (100, 1)
+    merge.merge_into(rows.where("id < 3").withColumn("version", F.lit(2)), path, ["id"], _keep_newest)
+    assert merge.read_merged(spark, path).agg(F.count("*"), F.sum("version")).first()[:] == (100, 103)
 
 
 def test_read_merged_before_first_merge(spark, tmp_path):
-    assert merge.read_merged(spark, str(tmp_path / "missing"), _keep_newest) is None
+    assert merge.read_merged(spark, str(tmp_path / "missing")) is None
+    assert merge.merge_into(spark.range(0), str(tmp_path / "missing"), ["id"], lambda df: df) == []
 
 
 def test_quality_checks_report_violations(spark):

@@ -73,7 +73,7 @@ LAYER = {"question_report": ("semantic", "major_report"), "silver_questions": ("
 
 def table_rows(spark, target, model):
     layer, name = LAYER.get(model, ("silver" if model.startswith("silver") else "gold", model))
-    return sorted(map(tuple, spark.read.parquet(f"{target}/{layer}/{name}").collect()), key=repr)
+    return sorted(map(tuple, read_table(spark, target, layer, name).collect()), key=repr)
 
 
 def test_build_is_restartable_and_idempotent(spark, odd, tmp_path, monkeypatch):

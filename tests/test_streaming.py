@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from qastar.plans import gold, silver, upserts
 from qastar.sources.raw import RAW_SCHEMAS
 from qastar.streaming import pipelines
+from qastar.streaming.alerts import read_alerts, start_unanswered_alerts
 
 
 def ts(day, hour=0):
@@ -91,3 +92,31 @@ def test_user_dimension_stream_keeps_latest_profile(spark, tmp_path):
     got = upserts.read_users(spark, str(tmp_path / "users")).select(*want.columns)
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
     assert got.where(F.col("user_id") == 1).first()["display_name"] == "ann b"
+
+
+def test_alerts_are_raised_by_time_and_withdrawn_by_late_answers(spark, tmp_path):
+    waves = [
+        # Question 1 gets no answer, 2 a timely one, 3 one that is too late; 4 is not due yet.
+        ([question(1, "a", ts(2)), question(2, "a", ts(2)), question(3, "a", ts(2)), question(4, "a", ts(20)), question(None, "a", ts(2))],
+         [answer(1, 2, ts(2, 5)), answer(2, 3, ts(4)), answer(None, 1, ts(2, 1)), answer(3, 1, None)], ts(20, 1), {1, 3}),
+        # A timely answer to question 1 is delivered late, and question 5 comes with its time already up.
+        ([question(5, "a", ts(3)), question(1, "a", ts(2), ts(9))], [answer(4, 1, ts(1))], ts(20, 2), {3, 5}),
+        # Only the clock moves on.
+        ([question(None, None, ts(1))], [answer(None, None, ts(1))], ts(22), {3, 4, 5}),
+    ]
+    for i, (questions, answers, clock, want) in enumerate(waves):
+        write_wave(spark, questions, "v_questions", str(tmp_path / "q" / f"wave{i}"))
+        write_wave(spark, answers, "v_answers", str(tmp_path / "a" / f"wave{i}"))
+        spark.createDataFrame([(clock,)], "creation_date timestamp").write.parquet(str(tmp_path / "clock" / f"wave{i}"))
+        query = start_unanswered_alerts(
+            spark, *[str(tmp_path / name / "*") for name in ("q", "a", "clock")], str(tmp_path / "alerts"), str(tmp_path / "cp"))
+        query.awaitTermination()
+        assert query.exception() is None
+        found = read_alerts(spark, str(tmp_path / "alerts")).collect()
+        assert sorted(r.question_id for r in found) == sorted(want)
+        assert all(r.alert_ts - r.asked_ts == dt.timedelta(days=1) for r in found)
+
+
+def test_tables_of_streams_that_saw_nothing_are_empty(spark, tmp_path):
+    for read in (pipelines.read_answer_counts, pipelines.read_trending_tags, read_alerts, upserts.read_users, upserts.read_questions):
+        assert read(spark, str(tmp_path / "none")).count() == 0
