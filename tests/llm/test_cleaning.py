@@ -6,6 +6,7 @@ import itertools
 import random
 import re
 from collections import Counter
+from difflib import SequenceMatcher
 
 import pytest
 
@@ -77,6 +78,40 @@ def test_lines_are_cut_if_they_repeat_an_earlier_line(spark):
     assert dedup_lines(docs.limit(0)).count() == 0
 
 
+def words_apart(a: str, b: str, longest: int) -> bool:
+    """Whether two lines differ in one word of up to ``longest`` letters at most."""
+    a, b = a.split(" "), b.split(" ")
+    while a and b and a[0] == b[0]:
+        a, b = a[1:], b[1:]
+    while a and b and a[-1] == b[-1]:
+        a, b = a[:-1], b[:-1]
+    return len(a) <= 1 and len(b) <= 1 and all(len(w) <= longest for w in a + b)
+
+
+def test_lines_are_compared_with_every_earlier_line_that_differs_in_one_word(spark):
+    rng = random.Random(8)
+    lines = []
+    for group in range(40):
+        parts = [prose(100 * group + k, rng.randint(3, 20)) for k in range(rng.randint(1, 4))]
+        for copy in range(6):
+            # Either a whole phrase is written anew, as in lines made from a form, or one word of an earlier line changes.
+            if copy % 3 == 0:
+                parts[-1] = prose(7000 + 10 * group + copy, 8)
+                lines.append(". ".join(parts) + ".")
+                continue
+            words = lines[-rng.randint(1, min(copy, 2))].split(" ")
+            inner = [i for i, w in enumerate(words) if w[-1] != "."]
+            words[rng.choice(inner)] = rng.choice(["changed", "new", "altogether"])
+            lines.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    removed = {r.doc_id for r in dedup_lines(docs).where("n_removed > 0").collect()}
+    for i, line in enumerate(lines):
+        if len(line) >= 60 and any(words_apart(line, other, 16) and len(other) >= 60 for other in lines[:i]):
+            assert i in removed, line
+        elif not any(SequenceMatcher(None, line, other, False).ratio() > 0.8 for other in lines[:i]):
+            assert i not in removed, line
+
+
 def test_near_duplicates_share_a_class(spark):
     base = prose(5, 200).split()
     copies = [(i, " ".join(w if k != 7 * i else "changed" for k, w in enumerate(base)), "x") for i in range(10, 22)]
