@@ -38,9 +38,9 @@ from qastar.operators.graph import connected_components
 
 # Members of different classes meet in a band if no more than this many are outside its largest class, so
 # each member meets a bounded number of others. Any other band is split, in _WAYS ways, by _FURTHER registers.
-_CROWD = 16
-_WAYS = 5
-_FURTHER = 4
+_CROWD = 32
+_WAYS = 12
+_FURTHER = 8
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,7 @@ class NearDuplicateOptions:
 
     With the defaults a pair at the threshold shares a band with probability
     1 - (1 - 0.8^8)^36 = 0.999. It stays together when a crowded band is split
-    with probability 1 - (1 - 0.8^4)^5 = 0.93, and shares six bands on average.
+    with probability 1 - (1 - 0.8^8)^12 = 0.89, and shares six bands on average.
     """
 
     shingle_words: int = 5
