@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from qastar.llm.main_text import StyleTreeOptions, extract_main_text, main_text
 from qastar.llm.nearest import NearestOptions, chi_square_quantile, nearest_neighbours
 from qastar.llm.packing import pack, piece_lengths
-from qastar.llm.segmentation import decode, pieces, sample_segmentations, segment
+from qastar.llm.segmentation import Lattice, decode, decoded, pieces, sample_segmentations, segment
 from qastar.llm.suffix_tree import score_texts
 from qastar.llm.web_archive import make_seekable, read_archives, write_archives
 from qastar.session import fresh_work_path
@@ -165,6 +165,50 @@ def test_segmentations_are_distinct_and_decode_to_the_text(spark):
     assert len(set(seen[4, 1])) == 1 and len(seen[4, 1]) == 2
     assert seen[5, 1] != seen[5, 2]
     assert segment(docs.limit(0), path).count() == 0
+    again = segment(docs.where("doc_id is not null"), path).select("doc_id", decoded(F.col("ids"), path).alias("text"))
+    assert all(r.text == (texts[r.doc_id] or "") for r in again.collect())
+    assert spark.sql("select cast(null as array<int>) ids").select(decoded(F.col("ids"), path)).first()[0] is None
+
+
+def _splits(word: str, weights: dict[str, float]) -> list[tuple[tuple[str, ...], float]]:
+    """Every way to cut ``word`` into known pieces, with its weight."""
+    if not word:
+        return [((), 1.0)]
+    return [((word[:n], *rest), weights[word[:n]] * w) for n in range(1, len(word) + 1) if word[:n] in weights
+            for rest, w in _splits(word[n:], weights)]
+
+
+def test_segmentation_chances_match_full_enumeration():
+    import sentencepiece
+
+    path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    model, known = sentencepiece.SentencePieceProcessor(model_file=path), pieces(path)
+    weights = {model.id_to_piece(int(i)): math.exp(w) for _, ids, logs in known.tables.values() for i, w in zip(ids, logs)}
+    ways = _splits("▁seen", weights)
+    total = sum(w for _, w in ways)
+    chances = {tuple(model.piece_to_id(p) for p in own): w / total for own, w in ways}
+    n, seconds, inclusion = 4000, Counter(), Counter()
+    for own in sample_segmentations(["seen"] * n, list(range(n)), known, 2):
+        for s in own:
+            assert math.isclose(math.exp(s.log_p), chances[tuple(s.ids)], rel_tol=1e-6)
+            inclusion[tuple(s.ids)] += 1 / s.inclusion
+        seconds[tuple(own[1].ids)] += 1
+    for ids, p in chances.items():
+        # Without replacement, the second sample follows the chances of all but the first.
+        second = sum(q * p / (1 - q) for other, q in chances.items() if other != ids)
+        assert abs(seconds[ids] / n - second) < 5 * math.sqrt(second / n) + 0.002
+    # A sample weighed by its inclusion score stands for one segmentation per text.
+    top = max(chances, key=chances.get)
+    assert abs(inclusion[top] / n - 1) < 0.1
+
+
+def test_segmentations_do_not_depend_on_earlier_texts():
+    known = pieces(os.path.join(TOKENIZERS, "piece_bpe_32k.model"))
+    lattice = Lattice(known)
+    sample_segmentations(["some other words", "again"], [8, 9], known, 2, lattice)
+    for a, b in zip(sample_segmentations(["again other things"], [1], known, 2, lattice)[0],
+                    sample_segmentations(["again other things"], [1], known)[0]):
+        assert a.ids.tolist() == b.ids.tolist() and math.isclose(a.value, b.value)
 
 
 def test_segmentation_sampling_frequencies():
