@@ -86,27 +86,48 @@ MIN_SCORE = 0.5
 SPAN = "struct<kind:string,start:int,end:int,score:double>"
 
 
+def _with(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, with ``value`` computed once even where lambdas inside ``then`` read it again and again."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
+def _running(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of an array by ``add``. Each pass doubles how far a value has come: log2(n) passes in all."""
+    distances = F.filter(F.array(*[F.lit(1 << i) for i in range(31)]), lambda d: d < F.size(values))
+    return F.aggregate(distances, values, lambda sums, d: F.transform(
+        sums, lambda x, i: F.when(i < d, x).otherwise(add(x, F.get(sums, i - d)))))
+
+
+def _wide(text: Column) -> Column:
+    """``text`` in four bytes a code point, so that a place in it is found without reading what lies before."""
+    return F.encode(text, "UTF-32")
+
+
+def _cut(wide: Column, start: Column, end: Column) -> Column:
+    """The code points from ``start`` up to ``end`` of a text made ``_wide``."""
+    return F.decode(F.substring(wide, start * 4 + 1, F.greatest(end - start, F.lit(0)) * 4), "UTF-32")
+
+
 def _spans(text: Column, kind: Kind) -> Column:
     """Confirmed matches of one kind, in order, with code point offsets."""
-    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    between = F.split(text, kind.pattern, -1)
     # Places follow from the lengths of the matches and of what lies between them.
-    steps = F.zip_with(between, matches, lambda b, m: F.struct(F.length(b).alias("skip"), m.alias("match")))
-    steps = F.filter(steps, lambda s: s["match"].isNotNull())
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,match:string>>").alias("found"))
-    placed = F.aggregate(steps, start, lambda a, s: F.struct(
-        (a["at"] + s["skip"] + F.length(s["match"])).alias("at"),
-        F.concat(a["found"], F.array(F.struct((a["at"] + s["skip"]).alias("start"), s["match"].alias("match")))).alias("found")
-    ), lambda a: a["found"])
-    confirmed = F.filter(placed, lambda s: kind.confirm(s["match"]))
-    def scored(s: Column) -> Column:
-        end = s["start"] + F.length(s["match"])
-        near = F.lower(F.concat_ws(" ", F.substr(text, F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)) + 1,
-                                                 F.least(s["start"], F.lit(CONTEXT_CHARS))),
-                                   F.substr(text, end + 1, F.lit(CONTEXT_CHARS))))
+    parts = F.struct(_wide(text).alias("wide"), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("matches"),
+                     F.transform(F.split(text, kind.pattern, -1), F.length).alias("skips"))
+
+    def placed(p: Column) -> Column:
+        lengths = F.transform(p["matches"], lambda m, i: F.length(m) + F.get(p["skips"], i))
+        ends = _with(lengths, lambda values: _running(values, lambda x, y: x + y))
+        found = F.zip_with(p["matches"], ends, lambda m, end: F.struct(
+            (end - F.length(m)).alias("start"), end.alias("end"), m.alias("match")))
+        return F.transform(F.filter(found, lambda s: kind.confirm(s["match"])), lambda s: scored(p["wide"], s))
+
+    def scored(wide: Column, s: Column) -> Column:
+        near = F.lower(F.concat_ws(" ", _cut(wide, F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)), s["start"]),
+                                   _cut(wide, s["end"], s["end"] + CONTEXT_CHARS)))
         score = F.lit(kind.score) + F.when(near.rlike(rf"\b(?:{kind.context})"), CONTEXT_SCORE).otherwise(0.0)
-        return F.struct(F.lit(kind.name).alias("kind"), s["start"].alias("start"), end.alias("end"), score.alias("score"))
-    found = F.filter(F.transform(confirmed, scored), lambda s: s["score"] >= MIN_SCORE)
+        return F.struct(F.lit(kind.name).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), score.alias("score"))
+
+    found = F.filter(_with(parts, placed), lambda s: s["score"] >= MIN_SCORE)
     return F.when(text.rlike(kind.hint), found).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
@@ -130,13 +151,20 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     text = F.col("text")
     by_place = F.array_sort(F.transform("__spans", lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    masked = F.aggregate(by_place, begin, lambda a, s: F.struct(
-        F.greatest(a["at"], s["end"]).alias("at"),
-        F.when(s["start"] >= a["at"], F.concat(a["parts"], F.array(
-            F.substr(text, a["at"] + 1, s["start"] - a["at"]), F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))))
-        .otherwise(a["parts"]).alias("parts")
-    ), lambda a: F.concat(F.array_join(a["parts"], ""), F.substr(text, a["at"] + 1)))
+    parts = F.struct(_wide(text).alias("wide"), by_place.alias("spans"))
+
+    def replaced(p: Column) -> Column:
+        # How far the spans up to each one reach; one that begins before that belongs to an earlier stretch.
+        reach = _with(F.transform(p["spans"], lambda s: s["end"]), lambda ends: _running(ends, F.greatest))
+        return _with(reach, lambda done: F.concat(
+            F.array_join(F.transform(p["spans"], lambda s, i: stretch(p["wide"], s, F.when(i > 0, F.get(done, i - 1)).otherwise(0))), ""),
+            _cut(p["wide"], F.element_at(done, -1), F.length(p["wide"]))))
+
+    def stretch(wide: Column, s: Column, before: Column) -> Column:
+        return F.when(s["start"] >= before, F.concat(
+            _cut(wide, before, s["start"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
+
+    masked = _with(parts, replaced)
     out = docs.withColumn("__spans", personal_data(text)).withColumn(
         "text", F.when(F.size("__spans") > 0, masked).otherwise(text)).drop("__spans")
     return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out

@@ -9,6 +9,7 @@ from collections import Counter
 from difflib import SequenceMatcher
 
 import pytest
+from pyspark.sql import functions as F
 
 from qastar.llm.line_dedup import dedup_lines, drop_repeated_lines
 from qastar.llm.near_duplicates import (
@@ -182,3 +183,40 @@ def test_masking_keeps_rows_and_columns(spark):
     docs = spark.createDataFrame([(1, "to x@y.org, 10.0.0.1!", "a"), (2, None, None), (2, "plain", "b")], DOCS)
     assert sorted(map(tuple, mask_personal_data(docs).collect()), key=str) == sorted(
         [(1, "to [EMAIL], [IP]!", "a"), (2, None, None), (2, "plain", "b")], key=str)
+
+
+def _luhn_holds(digits: str) -> bool:
+    doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+    return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+
+def _plain_spans(text: str) -> list[tuple[str, int, int]]:
+    """Spans of the four base kinds by plain regular expressions."""
+    def digits(match: str) -> str:
+        return re.sub("[^0-9]", "", match)
+    kinds = (
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(part) <= 255 for part in m.split("."))),
+        ("card", r"[0-9]([ -]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and _luhn_holds(digits(m))),
+        ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    )
+    return [(kind, m.start(), m.end()) for kind, pattern, holds in kinds for m in re.finditer(pattern, text) if holds(m[0])]
+
+
+def test_personal_data_equals_plain_regular_expressions(spark):
+    # The parts are made up for the test; the card number is a well-known test number.
+    parts = ["4111 1111 1111 1111", "4111-1111-1111-1112", "10.0.0.1", "10.0.0.256", "1.2.3.4.5", "a@b.co", "x.y+z@mail.example.org",
+             "@", "+1 (415) 555-0100", "+12", "é", "😀", " ", ", ", "call ", ".", "-", "7", "\n"]
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(1500)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").select(
+        "doc_id", personal_data(F.col("text")).alias("spans")).collect()
+    for r in rows:
+        found = [(s.kind, s.start, s.end) for s in r.spans if s.kind in ("email", "ip", "card", "phone")]
+        assert found == _plain_spans(texts[r.doc_id])
+
+
+def test_masking_a_text_with_very_many_matches(spark):
+    text = " ".join(f"née user{i}@mail.example.org" for i in range(40_000))
+    row = mask_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row.text == " ".join(["née [EMAIL]"] * 40_000)
