@@ -16,6 +16,7 @@ whatever the corpus. The table of words grows with it and stays distributed.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,7 +31,7 @@ from qastar.llm.words import hash_words
 
 _BEGIN, _SPACE, _END = 2, 0x20, 3
 _END_WORD = "\x03"
-
+_LIKE_THE_END = re.compile(r"(?<![^\x20\x09-\x0D])\x03+(?![^\x20\x09-\x0D])")
 
 # A word's number takes 21 bits, so three of them fit in a window of 64.
 _LETTER_BITS, _WORD_BITS = 8, 21
@@ -79,6 +80,11 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
 
 
+def _ended(texts: list[str]) -> list[str]:
+    """``texts`` with the end mark as their last word. A text's own words of such characters get one more of them."""
+    return [f"{_LIKE_THE_END.sub(lambda m: m[0] + _END_WORD, t) if _END_WORD in t else t} {_END_WORD}" for t in texts]
+
+
 def word_windows(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """(word, window): for each byte of each word, and the space after it, that byte and up to seven before it.
 
@@ -249,7 +255,7 @@ def score_texts(docs: DataFrame, held_out: Column, options: SuffixTreeOptions =
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _chunks(batches):
-            found = hash_words([f"{t} {_END_WORD}" for t in batch.column("text").to_pylist()], small_letters=True)
+            found = hash_words(_ended(batch.column("text").to_pylist()), small_letters=True)
             _, first, of = np.unique(found.hashes, return_index=True, return_inverse=True)
             trained = ~batch.column("held_out").to_numpy(zero_copy_only=False)
             n = np.bincount(of, weights=trained[found.text_of], minlength=len(first)).astype(np.int64)
@@ -284,7 +290,7 @@ def score_texts(docs: DataFrame, held_out: Column, options: SuffixTreeOptions =
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, logs = common.value
         for batch in batches:
-            found = hash_words([f"{t} {_END_WORD}" for t in batch.column("text").to_pylist()], small_letters=True)
+            found = hash_words(_ended(batch.column("text").to_pylist()), small_letters=True)
             own, of, n_rows = found.hashes.view(np.int64), found.text_of, batch.num_rows
             present, at = _find(hashes, own)
             codes = np.where(present, at + 1, 0)

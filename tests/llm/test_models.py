@@ -55,19 +55,21 @@ def test_chi_square_quantile():
 
 def test_scores_use_training_counts_and_find_gibberish_unlikely(spark):
     rows = [(i, "The cat sat on the mat and the dog ran home") for i in range(1000, 1040)] + [(100, "the cat ran home"), (101, "xqz vvkw")]
-    rows.append((102, "home ran cat the"))
+    rows += [(102, "home ran cat the"), (103, "cat \x03 \x03\x03"), (104, "\x03 cat\x03 \x03")]
     docs = spark.createDataFrame([*rows, *ODD_TEXTS], "doc_id long, text string")
-    found = score_texts(docs, F.col("doc_id").isin(100, 101, 102)).collect()
+    found = score_texts(docs, F.col("doc_id").between(100, 103)).collect()
     assert len(found) == len(rows) + len(ODD_TEXTS)
     white = " \t\n\x0b\x0c\r"
     def words(text):
         return "".join(" " if c in white else c.lower() if "A" <= c <= "Z" else c for c in text or "").split(" ")
-    counts = Counter(w for i, t in [*rows, *ODD_TEXTS] if i not in (100, 101, 102) for w in [*filter(None, words(t)), None])
+    counts = Counter(w for i, t in [*rows, *ODD_TEXTS] if i not in (100, 101, 102, 103) for w in [*filter(None, words(t)), None])
     total, by_id = sum(counts.values()), {r.doc_id: r for r in found}
-    known = [*filter(None, words("the cat ran home")), None]
-    expected = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in known)
+    for i, text in [*rows, *ODD_TEXTS]:
+        own = [*filter(None, words(text)), None]
+        expected = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in own)
+        assert (by_id[i].n_tokens, by_id[i].n_known) == (len(own), sum(counts[w] > 0 for w in own))
+        assert math.isclose(by_id[i].base_score, expected, rel_tol=1e-9)
     assert by_id[100].held_out and (by_id[100].n_tokens, by_id[100].n_known, by_id[100].train_tokens) == (5, 5, total)
-    assert math.isclose(by_id[100].base_score, expected, rel_tol=1e-9)
     assert by_id[101].n_known == 1 and by_id[101].score / 3 < by_id[100].score / 5 < 0
     # Words in a familiar order are likelier than their frequencies alone say; of the same words reversed that isn't so.
     assert by_id[100].score > by_id[100].base_score + 1
