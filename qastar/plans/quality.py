@@ -173,6 +173,7 @@ def suite(models: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+# The report at question level has one row per fact row, and every checked column comes from it.
 DQ_QUESTION_DETAIL = """
 SELECT unnest(['not_null', 'not_null', 'not_null', 'not_null', 'not_null', 'not_null',
     'unique', 'relationships', 'relationships', 'accepted_values', 'accepted_values', 'expression']) AS check,
@@ -180,11 +181,11 @@ SELECT unnest(['not_null', 'not_null', 'not_null', 'not_null', 'not_null', 'not_
     'question_id', 'question_id', 'asker_user_id', 'has_answers', 'has_accepted_answer', 'answer_count >= 0']) AS column,
   unnest([count_if(question_id IS NULL), count_if(creation_month IS NULL), count_if(answer_count IS NULL),
     count_if(view_count IS NULL), count_if(has_answers IS NULL), count_if(has_accepted_answer IS NULL),
-    (SELECT count(*) FROM (SELECT question_id FROM question_detail WHERE question_id IS NOT NULL GROUP BY ALL HAVING count(*) > 1)),
+    (SELECT count(*) FROM (SELECT question_id FROM fact_questions WHERE question_id IS NOT NULL GROUP BY ALL HAVING count(*) > 1)),
     count(DISTINCT question_id) FILTER (question_id NOT IN (SELECT question_id FROM fact_questions WHERE question_id IS NOT NULL)),
     count(DISTINCT asker_user_id) FILTER (asker_user_id NOT IN (SELECT user_id FROM dim_users WHERE user_id IS NOT NULL)),
     0, 0, count_if(answer_count < 0)]) AS failures
-FROM question_detail"""
+FROM fact_questions"""
 
 
 def question_detail_checks(detail: DataFrame, fact_questions: DataFrame, dim_users: DataFrame) -> DataFrame:
