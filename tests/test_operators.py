@@ -66,6 +66,31 @@ def test_jaccard_pairs_equal_all_pairs(spark, threshold):
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
 
 
+def test_jaccard_pairs_of_long_sets_with_copies_equal_all_pairs(spark):
+    rng = random.Random(5)
+    vocab = [f"w{i}" for i in range(400)]
+    sets = {}
+    for i in range(0, 400, 4):
+        words = rng.sample(vocab, rng.randint(5, 60))
+        for j in range(4):  # near copies, some of them equal
+            changed = set(words[rng.randint(0, 1 + len(words) // 8):]) | set(rng.sample(vocab, rng.randint(0, len(words) // 12)))
+            sets[i + j] = changed if j % 2 else set(words)
+    df = spark.createDataFrame([(k, sorted(v)) for k, v in sets.items()], "id long, tokens array<string>")
+    got = {(r[0], r[1]): r[2] for r in similarity.jaccard_pairs(df, "id", "tokens", 0.8).collect()}
+    assert got == pytest.approx(brute_jaccard(sets, 0.8), abs=1e-12)
+
+
+def test_sets_that_share_a_few_words_are_not_compared(spark):
+    """Every two sets share three words of twelve, which is far from similar."""
+    rows = [(i, ["how", "to", "sort", *[f"{i}-{j}" for j in range(9)]]) for i in range(1000)]
+    copies = [(1000 + i, [*rows[i][1][:-1], "other"]) for i in range(10)]
+    df = spark.createDataFrame(rows + copies, "set long, tokens array<string>")
+    assert similarity.candidate_pairs(df, 0.8).count() == 10
+    # A word in every set is the last one to be looked at, but titles of common words only still meet.
+    common = spark.createDataFrame([(i, ["how", "to", "sort", f"w{i % 40}", f"v{i // 40}"]) for i in range(1000)], "set long, tokens array<string>")
+    assert similarity.candidate_pairs(common, 0.8).count() == 0
+
+
 def test_connected_components_label_with_smallest_node(spark):
     edges = [(1, 2), (2, 3), (3, 4), (10, 11), (11, 10), (20, 20)]
     nodes = spark.createDataFrame([(n,) for n in (1, 2, 3, 4, 10, 11, 20, 30)], "node long")
