@@ -1,40 +1,35 @@
 """Alerts for questions that nobody answers in time, from streams of questions and answers.
 
-Spark keeps one small state per question: when it was asked, its earliest
-answer, and the alert that stands. A timer in event time raises the alert once the stream's
-clock passes the deadline, even if the question is never heard of again. A
-timely answer that is delivered late withdraws it.
-
-Rows may come years late here, so none may be dropped for its age. The
-watermark therefore trails the clock by ``LATENESS``, and timers are set
-earlier by the same span.
+A table beside the alerts keeps when each question was asked and first
+answered. Each batch merges its earliest times into it and moves the event
+clock on. Then every question whose deadline has passed without a timely
+answer gets an alert, even if the question is never heard of again, and a
+timely answer that is delivered late withdraws one. Only alerts that change
+are written.
+
+Rows may come years late here, so none is dropped for its age. All merges
+are idempotent: a batch that runs again after a restart changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from qastar.operators.dedup import latest_by_key
 from qastar.operators.merge import merge_into, read_merged
 from qastar.streaming.pipelines import read_raw_stream, start_batches
 
-# How late a row may arrive. Event times less this span must stay after 1970.
-LATENESS_DAYS = 7300
-_LATENESS_MS = LATENESS_DAYS * 86_400_000
 ALERTS = "question_id long, asked_ts timestamp, alert_ts timestamp"
+_HELD = ALERTS + ", stands boolean, version long"
 
 
 def _posts(questions: DataFrame, answers: DataFrame, clock: DataFrame) -> DataFrame:
-    """(question_id, asked, answered, event_ts): times in microseconds; rows of the clock have no question."""
+    """(question_id, asked, answered, event): times in microseconds; rows of the clock have no question."""
     def post(df: DataFrame, question_id, asked, answered) -> DataFrame:
         return df.select(question_id.cast("long").alias("question_id"), asked.cast("long").alias("asked"),
-                         answered.cast("long").alias("answered"), F.col("creation_date").alias("event_ts"))
+                         answered.cast("long").alias("answered"), F.unix_micros("creation_date").alias("event"))
 
     none, at = F.lit(None), F.unix_micros("creation_date")
     return (
@@ -44,6 +39,27 @@ def _posts(questions: DataFrame, answers: DataFrame, clock: DataFrame) -> DataFr
         .union(post(clock, none, none, none)))
 
 
+def _earliest(df: DataFrame) -> DataFrame:
+    """One row per question: when it was first asked and first answered."""
+    return df.groupBy("question_id").agg(F.min("asked").alias("asked"), F.min("answered").alias("answered"))
+
+
+def _latest_event(df: DataFrame) -> DataFrame:
+    return df.groupBy("clock").agg(F.max("event").alias("event"))
+
+
+def _changed_alerts(times: DataFrame, held: DataFrame, now: int, span: int) -> DataFrame:
+    """New versions of the alerts that must be raised, moved or withdrawn at the time ``now``."""
+    deadline = F.col("asked") + span
+    late = times.where((deadline <= now) & (F.col("answered").isNull() | (F.col("answered") > deadline))).select(
+        "question_id", F.timestamp_micros("asked").alias("due"))
+    standing = F.when(F.col("stands"), F.col("asked_ts"))
+    asked = F.coalesce("due", "asked_ts")
+    return late.join(held, "question_id", "full_outer").where(~F.col("due").eqNullSafe(standing)).select(
+        "question_id", asked.alias("asked_ts"), F.timestamp_micros(F.unix_micros(asked) + span).alias("alert_ts"),
+        F.col("due").isNotNull().alias("stands"), (F.coalesce("version", F.lit(0)) + 1).cast("long").alias("version"))
+
+
 def start_unanswered_alerts(
     spark: SparkSession,
     questions: str,
@@ -64,39 +80,23 @@ def start_unanswered_alerts(
     """
     span = hours * 3_600_000_000
 
-    def judge(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        asked, answered, standing, version = state.get if state.exists else (None, None, None, 0)
-        if key[0] is None or pd.isna(key[0]):
-            return
-        for batch in rows:
-            asked = min([int(x) for x in batch["asked"].dropna()] + ([] if asked is None else [asked]), default=None)
-            answered = min([int(x) for x in batch["answered"].dropna()] + ([] if answered is None else [answered]), default=None)
-        watermark = state.getCurrentWatermarkMs()
-        timely = asked is not None and answered is not None and answered <= asked + span
-        timer = None if asked is None else -(-(asked + span) // 1000) - _LATENESS_MS
-        due = timer is not None and timer <= watermark
-        wanted = asked if due and not timely else None
-        if wanted != standing:
-            version += 1
-            yield pd.DataFrame({"question_id": [key[0]], "asked": [asked], "stands": [wanted is not None], "version": [version]})
-        state.update((asked, answered, wanted, version))
-        if timer is not None and not due and not timely:
-            state.setTimeoutTimestamp(timer)
-
     posts = _posts(
         read_raw_stream(spark, "v_questions", questions, files_per_batch), read_raw_stream(spark, "v_answers", answers, files_per_batch),
         spark.readStream.schema("creation_date timestamp").parquet(clock))
-    changes = posts.withWatermark("event_ts", f"{LATENESS_DAYS} days").groupBy("question_id").applyInPandasWithState(
-        judge, "question_id long, asked long, stands boolean, version long", "asked long, answered long, standing long, version long",
-        "append", GroupStateTimeout.EventTimeTimeout)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        alerts = batch.select(
-            "question_id", F.timestamp_micros("asked").alias("asked_ts"),
-            F.timestamp_micros(F.col("asked") + span).alias("alert_ts"), "stands", "version")
-        merge_into(alerts, target, ["question_id"], lambda df: latest_by_key(df, "question_id", ["version"]))
+        merge_into(_earliest(batch), f"{target}/_times", ["question_id"], _earliest)
+        merge_into(_latest_event(batch.select(F.lit(0).alias("clock"), "event")), f"{target}/_clock", ["clock"], _latest_event, 1)
+        times, events = read_merged(spark, f"{target}/_times"), read_merged(spark, f"{target}/_clock")
+        if times is None or events is None:
+            return
+        held = read_merged(spark, target)
+        changed = _changed_alerts(
+            times, spark.createDataFrame([], _HELD) if held is None else held.select("question_id", "asked_ts", "alert_ts", "stands", "version"),
+            events.first()["event"], span)
+        merge_into(changed, target, ["question_id"], lambda df: latest_by_key(df, "question_id", ["version"]))
 
-    return start_batches(changes, per_batch, checkpoint, trigger_available_now, interval)
+    return start_batches(posts, per_batch, checkpoint, trigger_available_now, interval)
 
 
 def read_alerts(spark: SparkSession, target: str) -> DataFrame:
