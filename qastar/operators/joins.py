@@ -20,6 +20,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread: str, slices: int = 4) -> DataFrame:
+    """Left join of ``rows`` to a ``lookup`` that is unique on ``key``, for keys that a large share of the rows have.
+
+    Rows of one key are dealt into ``slices`` by their column ``spread``, and each
+    slice meets a copy of the lookup row. Rows without a key match nothing
+    and are dealt freely. So no key gathers its rows in one task.
+    """
+    dealt = F.xxhash64(spread)
+    dealt = F.when(F.col(key).isNull(), dealt).otherwise(F.pmod(dealt, F.lit(slices)))
+    copies = lookup.withColumn("__slice", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slices - 1).cast("long"))))
+    return rows.withColumn("__slice", dealt).join(copies, [key, "__slice"], "left").drop("__slice")
+
+
 def with_child_count(
     parent: DataFrame,
     child: DataFrame,

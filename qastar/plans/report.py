@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qastar.operators.dedup import first_by_key
+from qastar.operators.joins import join_lookup
 
 
 def accepted_answer(fact_answers: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def _asker(dim_users: DataFrame) -> DataFrame:
 
 def _accepted_user(dim_users: DataFrame) -> DataFrame:
     return dim_users.select(
-        F.col("user_id").alias("accepted_user_id"),
+        F.col("user_id").alias("aa_answerer_user_id"),
         F.col("display_name").alias("accepted_user_name"),
         F.col("reputation").alias("accepted_user_reputation"),
     )
@@ -68,7 +69,9 @@ def _star(
     """Fact rows with title, asker, accepted answer, its author and tags attached.
 
     The three lookups keyed by question_id are joined first so they share the
-    fact's partitioning on question_id; the two user lookups follow.
+    fact's partitioning on question_id; the two user lookups follow. Many
+    questions have no accepted answer, and a few users wrote a large share of
+    them, so these lookups spread the rows of one user.
     """
     aa = accepted.select(
         "question_id",
@@ -76,17 +79,13 @@ def _star(
         F.col("answerer_user_id").alias("aa_answerer_user_id"),
     )
     tags = rollup.select("question_id", "tags_array", "tags_csv", "tag_count")
-    return (
+    titled = (
         fact_questions.join(dim_questions, "question_id", "left")
         .join(aa, "question_id", "left")
         .join(tags, "question_id", "left")
-        .join(_asker(dim_users), "asker_user_id", "left")
-        .join(
-            _accepted_user(dim_users),
-            F.col("aa_answerer_user_id") == F.col("accepted_user_id"),
-            "left",
-        )
     )
+    asked = join_lookup(titled, _asker(dim_users), "asker_user_id", "question_id")
+    return join_lookup(asked, _accepted_user(dim_users), "aa_answerer_user_id", "question_id")
 
 
 def question_report(

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from qastar.operators import dedup, graph, merge, quality, quantiles, similarity
-from qastar.operators.joins import broadcast_if_small, with_child_count
+from qastar.operators.joins import broadcast_if_small, join_lookup, with_child_count
 from qastar.operators.ranking import ranked
 
 
@@ -191,6 +191,24 @@ def test_with_child_count_counts_distinct_children(spark):
     assert got == [(1, 2), (2, 0), (3, 0)]
 
 
+def test_join_lookup_spreads_frequent_and_missing_keys(spark):
+    rows = spark.range(4000).selectExpr("id", "case when id % 2 = 0 then null when id % 4 = 1 then 7L else id end as user")
+    users = spark.createDataFrame([(7, "ann"), (11, "bo")], "user long, name string")
+    # Join by shuffles, as large tables do, and keep all partitions apart.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        got = join_lookup(rows, users, "user", "id").withColumn("part", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted(r.id for r in got) == list(range(4000))
+    assert all(r.name == {7: "ann", 11: "bo"}.get(r.user) for r in got)
+    assert max(sum(r.part == part for r in got) for part in {r.part for r in got}) < 1500
+
+
 def test_broadcast_only_below_the_bound(spark):
     small = spark.range(10)
     assert "broadcast" in broadcast_if_small(small, max_rows=10)._jdf.queryExecution().analyzed().toString().lower()
