@@ -113,6 +113,34 @@ def test_lines_are_compared_with_every_earlier_line_that_differs_in_one_word(spa
             assert i not in removed, line
 
 
+def stretch_apart(a: str, b: str, longest: int) -> bool:
+    """Whether two lines are equal but for one run of words of up to ``longest`` characters and the sign behind it."""
+    a, b = (re.findall(r"[^\W_]*[\W_]", f"{t} ") for t in (a, b))
+    while a and b and a[0] == b[0]:
+        a, b = a[1:], b[1:]
+    while a and b and a[-1] == b[-1]:
+        a, b = a[:-1], b[:-1]
+    return max(len("".join(a)), len("".join(b))) <= longest + 1
+
+
+def test_near_copies_are_found_at_every_length(spark):
+    rng = random.Random(4)
+    lines = []
+    for group in range(60):
+        # Sentences without an inner sign, or addresses made up for the test.
+        sign = rng.choice([" ", " ", "/", "-", ". "])
+        words = prose(300 + group, rng.randint(8, 60)).split()
+        for _ in range(6):
+            at, n = rng.randrange(len(words)), rng.randint(0, 3)
+            words[at:at + n] = prose(rng.randrange(10**6), rng.randint(0, 4)).split()
+            lines.append(sign.join(words))
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    removed = {r.doc_id for r in dedup_lines(docs).where("n_removed > 0").collect()}
+    assert removed == {i for i, line in enumerate(lines) if any(
+        line == other and len(line) >= 24 or min(len(line), len(other)) >= 60 and stretch_apart(line, other, 16) for other in lines[:i])}
+    assert 60 < len(removed) < 240
+
+
 def test_near_duplicates_share_a_class(spark):
     base = prose(5, 200).split()
     copies = [(i, " ".join(w if k != 7 * i else "changed" for k, w in enumerate(base)), "x") for i in range(10, 22)]
