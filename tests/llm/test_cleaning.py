@@ -11,6 +11,7 @@ from difflib import SequenceMatcher
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from qastar.llm.line_dedup import dedup_lines, drop_repeated_lines
 from qastar.llm.near_duplicates import (
     NearDuplicateOptions,
@@ -141,6 +142,16 @@ def test_near_copies_are_found_at_every_length(spark):
     assert 60 < len(removed) < 240
 
 
+def test_the_pipeline_cuts_near_copies_of_long_lines(spark):
+    sentence = prose(900, 40)
+    first, second = prose(901, 10), prose(902, 40).split()
+    typos = [f"{w}x" if i in (2, 37) else w for i, w in enumerate(second)]
+    lines = [sentence, sentence.replace(sentence.split()[20], "changed"),
+             f"{first}. {' '.join(second)}.", f"{first}. {' '.join(typos)}."]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.line_dedup(spark, docs, "").collect()} == {0, 2}
+
+
 def test_near_duplicates_share_a_class(spark):
     base = prose(5, 200).split()
     copies = [(i, " ".join(w if k != 7 * i else "changed" for k, w in enumerate(base)), "x") for i in range(10, 22)]
