@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from qastar.functions import date_key
 from qastar.operators.dedup import first_by_key
 from qastar.operators.joins import join_lookup
+from qastar.session import fresh_work_path
 
 
 def accepted_answer(fact_answers: DataFrame) -> DataFrame:
@@ -88,6 +90,47 @@ def _star(
     return join_lookup(asked, _accepted_user(dim_users), "aa_answerer_user_id", "question_id")
 
 
+# Ids that the report counts and measures that it adds up, with the names of the results.
+_REPORT_IDS = {
+    "question_id": "distinct_count_of_question_id",
+    "asker_user_id": "distinct_count_of_asker_user_id",
+    "accepted_answer_id": "distinct_count_of_accepted_answer_id",
+    "aa_answer_id": "distinct_count_of_answerer_id",
+    "aa_answerer_user_id": "distinct_count_of_answerer_user_id",
+}
+_REPORT_SUMS = {
+    "answer_count": "sum_of_answer_count",
+    "view_count": "sum_of_view_count",
+    "favorite_count": "sum_of_favorite_count",
+}
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = fresh_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _summed_by_group(keyed: DataFrame, groups: list[str]) -> DataFrame:
+    """The report's distinct counts and sums for each group of ``keyed`` rows.
+
+    Counting five ids at once copies every row for each of them. Nearly all
+    groups hold one value of each id, which its minimum and maximum tell, so
+    only the rows of the other groups are counted that way.
+    """
+    sums = [F.sum(c).alias(name) for c, name in _REPORT_SUMS.items()]
+    ends = [end(c).alias(f"__{end.__name__}_{c}") for c in _REPORT_IDS for end in (F.min, F.max)]
+    grouped = keyed.groupBy(*groups).agg(*sums, *ends)
+    differs = F.greatest(*[F.coalesce(F.col(f"__min_{c}") != F.col(f"__max_{c}"), F.lit(False)) for c in _REPORT_IDS])
+    single = grouped.where(~differs).select(
+        *groups, *_REPORT_SUMS.values(), *[F.col(f"__min_{c}").isNotNull().cast("long").alias(name) for c, name in _REPORT_IDS.items()])
+    # Structs are equal if their fields are, nulls included.
+    several = grouped.where(differs).select(F.struct(*groups).alias("__group"))
+    counted = keyed.withColumn("__group", F.struct(*groups)).join(several, "__group", "left_semi").groupBy(*groups).agg(
+        *sums, *[F.count_distinct(c).alias(name) for c, name in _REPORT_IDS.items()])
+    return single.unionByName(counted)
+
+
 def question_report(
     fact_questions: DataFrame,
     dim_questions: DataFrame,
@@ -104,35 +147,24 @@ def question_report(
     star = _star(fact_questions, dim_questions, dim_users, accepted, rollup)
     creation_dt = F.when(F.col("creation_date_key").isNotNull(), F.col("creation_dt"))
     last_activity_dt = F.when(F.col("last_activity_date_key").isNotNull(), F.col("last_activity_dt"))
-    keyed = star.select(
-        "question_id", "asker_user_id", "accepted_answer_id", "aa_answer_id", "aa_answerer_user_id",
-        "answer_count", "view_count", "favorite_count",
-        "title", "question_url", "asker_name", "asker_reputation", "asker_country",
-        creation_dt.alias("creation_dt"),
-        last_activity_dt.alias("last_activity_dt"),
-        F.trunc(creation_dt, "month").alias("creation_month"),
-        "creation_date_key", "last_activity_date_key",
-        F.year(creation_dt).cast("long").alias("creation_year"),
-        F.month(creation_dt).cast("long").alias("creation_month_num"),
-        F.quarter(creation_dt).cast("long").alias("creation_quarter"),
+    keyed = _stored(star.select(
+        *_REPORT_IDS, *_REPORT_SUMS, "title", "question_url", "asker_name", "asker_reputation", "asker_country",
+        creation_dt.alias("creation_dt"), last_activity_dt.alias("last_activity_dt"),
         "score", "has_answers", "has_accepted_answer",
-        "accepted_user_name", "accepted_user_reputation", "tags_array", "tags_csv",
-    )
-    groups = [
-        "title", "question_url", "asker_name", "asker_reputation", "asker_country", "creation_dt",
-        "last_activity_dt", "creation_month", "creation_date_key", "last_activity_date_key",
-        "creation_year", "creation_month_num", "creation_quarter", "score", "has_answers",
-        "has_accepted_answer", "accepted_user_name", "accepted_user_reputation", "tags_array", "tags_csv",
-    ]
-    agg = keyed.groupBy(*groups).agg(
-        F.count_distinct("question_id").alias("distinct_count_of_question_id"),
-        F.count_distinct("asker_user_id").alias("distinct_count_of_asker_user_id"),
-        F.sum("answer_count").alias("sum_of_answer_count"),
-        F.sum("view_count").alias("sum_of_view_count"),
-        F.sum("favorite_count").alias("sum_of_favorite_count"),
-        F.count_distinct("accepted_answer_id").alias("distinct_count_of_accepted_answer_id"),
-        F.count_distinct("aa_answer_id").alias("distinct_count_of_answerer_id"),
-        F.count_distinct("aa_answerer_user_id").alias("distinct_count_of_answerer_user_id"),
+        "accepted_user_name", "accepted_user_reputation", "tags_array",
+    ), "report-rows")
+    # The other descriptive columns follow from these.
+    groups = [c for c in keyed.columns if c not in {*_REPORT_IDS, *_REPORT_SUMS}]
+    created = F.col("creation_dt")
+    agg = _summed_by_group(keyed, groups).select(
+        "*",
+        F.trunc(created, "month").alias("creation_month"),
+        date_key(created).alias("creation_date_key"),
+        date_key(F.col("last_activity_dt")).alias("last_activity_date_key"),
+        F.year(created).cast("long").alias("creation_year"),
+        F.month(created).cast("long").alias("creation_month_num"),
+        F.quarter(created).cast("long").alias("creation_quarter"),
+        F.array_join("tags_array", "|").alias("tags_csv"),
     )
     return agg.select(
         "distinct_count_of_question_id", "title", "question_url", "distinct_count_of_asker_user_id",
