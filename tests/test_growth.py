@@ -32,3 +32,10 @@ def test_report_groups_count_each_id_once(spark):
         (None, "None"): (2, 2, 0, 0, 0, 0, 2, 3),
         ("a", "['x']"): (1, 0, 1, 1, 0, 2, 5, 1),
     }
+
+
+@pytest.mark.parametrize("job", [jobs.dq_relationships])
+def test_quality_checks_give_each_task_little(spark, tiny, job):
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    job(spark, tiny)
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
