@@ -34,7 +34,7 @@ def test_report_groups_count_each_id_once(spark):
     }
 
 
-@pytest.mark.parametrize("job", [jobs.dq_relationships])
+@pytest.mark.parametrize("job", [jobs.dq_relationships, jobs.dq_unique])
 def test_quality_checks_give_each_task_little(spark, tiny, job):
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
     job(spark, tiny)
