@@ -381,13 +381,11 @@ def tag_growth_yearly(fact_questions: DataFrame, pairs: DataFrame) -> DataFrame:
     yearly = rows.groupBy("tag", F.year("creation_dt").cast("long").alias("year")).agg(
         F.count(F.lit(1)).alias("questions")
     )
-    prev = yearly.select(
-        "tag", (F.col("year") + 1).alias("year"), F.col("questions").alias("prev_questions")
-    )
-    joined = yearly.join(prev, ["tag", "year"], "left").withColumn(
-        "prev_questions", F.coalesce(F.col("prev_questions"), F.lit(0)).cast("long")
-    )
-    return joined.select(
+    # The row before is the tag's last year with questions, which may lie further back.
+    before = F.lag(F.struct("year", "questions")).over(Window.partitionBy("tag").orderBy("year"))
+    previous = F.when(F.col("before.year") == F.col("year") - 1, F.col("before.questions"))
+    compared = yearly.withColumn("before", before).withColumn("prev_questions", F.coalesce(previous, F.lit(0)).cast("long"))
+    return compared.select(
         "tag",
         "year",
         "questions",

@@ -39,3 +39,14 @@ def test_quality_checks_give_each_task_little(spark, tiny, job):
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
     job(spark, tiny)
     assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
+
+
+def test_yearly_growth_compares_with_the_year_before_only(spark):
+    asked = [(1, 2015), (2, 2015), (3, 2016), (4, 2018)]
+    facts = spark.createDataFrame([(i, dt.date(y, 5, 1)) for i, y in asked], "question_id long, creation_dt date")
+    pairs = spark.createDataFrame([(i, "spark") for i, _ in asked], "question_id long, tag string")
+    growth = analyses.tag_growth_yearly(facts, pairs)
+    assert {tuple(r) for r in growth.collect()} == {
+        ("spark", 2015, 2, 0, 2, None), ("spark", 2016, 1, 2, -1, 0.5), ("spark", 2018, 1, 0, 1, None)}
+    # Questions are joined to their tags once, not once for each of the two years.
+    assert plan_of(growth).count("Join ") == 1
