@@ -50,3 +50,9 @@ def test_yearly_growth_compares_with_the_year_before_only(spark):
         ("spark", 2015, 2, 0, 2, None), ("spark", 2016, 1, 2, -1, 0.5), ("spark", 2018, 1, 0, 1, None)}
     # Questions are joined to their tags once, not once for each of the two years.
     assert plan_of(growth).count("Join ") == 1
+
+
+def test_item_rates_come_from_labelled_rows(spark):
+    train = spark.createDataFrame([(1.0, ["a", "b"]), (0.0, ["a"]), (1.0, [])], "label double, words array<string>")
+    rates = learning._smoothed_rates(train, "words", prior=0.5, strength=2.0)
+    assert {r[0]: r[1] for r in rates.collect()} == {"a": 0.5, "b": pytest.approx(2 / 3)}
