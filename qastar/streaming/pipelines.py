@@ -143,38 +143,26 @@ def start_trending_tags(
     trigger_available_now: bool = True,
     interval: str = "1 minute",
     files_per_batch: int | None = None,
+    state: str | None = None,
 ) -> StreamingQuery:
     """Count distinct new questions per tag and UTC creation day, late rows included.
 
-    Distinct (question_id, tag, day) triples are kept in the streaming state
-    store, so a later version of a question adds to a day only if it brings a
-    new tag. Each micro-batch emits the updated counts, which only grow, and
-    upserts them with a maximum.
+    ``state`` (by default next to ``target``) holds every (question_id, tag,
+    day) seen, in buckets by question, so a later version of a question adds to
+    a day only if it brings a new tag. Each batch adds its own there and counts
+    anew. Counts only grow, and are upserted with a maximum.
     """
-    q = read_raw_stream(spark, "v_questions", source, files_per_batch).where(
-        F.col("question_id").isNotNull() & F.col("creation_date").isNotNull()
-    )
-    counts = (
-        q.select(
-            "question_id",
-            F.explode(parse_tag_list(F.col("tags"))).alias("tag"),
-            utc_date(F.col("creation_date")).alias("day"),
-        )
-        .where(F.col("tag") != "")
-        .dropDuplicates(["question_id", "tag", "day"])
-        .groupBy("tag", "day")
-        .agg(F.count(F.lit(1)).alias("questions"))
-    )
+    stream = read_raw_stream(spark, "v_questions", source, files_per_batch)
+    seen = state or f"{target.rstrip('/')}_seen"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_into(batch, target, ["tag", "day"], _largest_count)
+        used = batch.where("question_id is not null and creation_date is not null").select(
+            "question_id", F.explode(parse_tag_list(F.col("tags"))).alias("tag"), utc_date(F.col("creation_date")).alias("day"))
+        if merge_into(used.where("tag != ''").distinct(), seen, ["question_id"], DataFrame.distinct):
+            counted = read_merged(spark, seen).groupBy("tag", "day").agg(F.count(F.lit(1)).alias("questions"))
+            merge_into(counted, target, ["tag", "day"], _largest_count)
 
-    writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(per_batch)
-        .option("checkpointLocation", checkpoint)
-    )
-    return _trigger(writer, trigger_available_now, interval).start()
+    return start_batches(stream, per_batch, checkpoint, trigger_available_now, interval)
 
 
 def read_trending_tags(spark: SparkSession, target: str) -> DataFrame:

@@ -120,3 +120,11 @@ def test_alerts_are_raised_by_time_and_withdrawn_by_late_answers(spark, tmp_path
 def test_tables_of_streams_that_saw_nothing_are_empty(spark, tmp_path):
     for read in (pipelines.read_answer_counts, pipelines.read_trending_tags, read_alerts, upserts.read_users, upserts.read_questions):
         assert read(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_trending_tags_keep_what_they_saw_in_a_table(spark, tmp_path):
+    run_waves(spark, tmp_path, "v_questions", [[question(1, "spark", ts(5))], [question(1, "spark|sql", ts(5), ts(6))]],
+              lambda src: pipelines.start_trending_tags(spark, src, str(tmp_path / "tags"), str(tmp_path / "cp")))
+    assert {tuple(r) for r in pipelines.read_trending_tags(spark, str(tmp_path / "tags")).select("tag", "questions").collect()} == {
+        ("spark", 1), ("sql", 1)}
+    assert not (tmp_path / "cp" / "state").exists()
