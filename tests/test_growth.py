@@ -56,3 +56,10 @@ def test_item_rates_come_from_labelled_rows(spark):
     train = spark.createDataFrame([(1.0, ["a", "b"]), (0.0, ["a"]), (1.0, [])], "label double, words array<string>")
     rates = learning._smoothed_rates(train, "words", prior=0.5, strength=2.0)
     assert {r[0]: r[1] for r in rates.collect()} == {"a": 0.5, "b": pytest.approx(2 / 3)}
+
+
+def test_report_copies_only_rows_of_groups_with_several_ids(spark):
+    rows = spark.createDataFrame([(1, 7, None, None, None, 0, 1, None, "a", ["x"])], REPORT_ROWS)
+    plan = plan_of(report._summed_by_group(rows, ["title", "tags_array"]))
+    # Counting several ids at once expands rows; those it reads have passed the join to such groups.
+    assert plan.count("Expand") == 1 and "Join LeftSemi" in plan[plan.index("Expand"):]
