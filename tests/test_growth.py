@@ -63,3 +63,7 @@ def test_report_copies_only_rows_of_groups_with_several_ids(spark):
     plan = plan_of(report._summed_by_group(rows, ["title", "tags_array"]))
     # Counting several ids at once expands rows; those it reads have passed the join to such groups.
     assert plan.count("Expand") == 1 and "Join LeftSemi" in plan[plan.index("Expand"):]
+
+
+def test_a_joined_key_with_many_rows_is_split(spark):
+    assert prepare(spark).conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes") == "64m"
