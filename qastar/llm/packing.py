@@ -14,7 +14,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +26,8 @@ from qastar.llm.inputs import read_table, text_session
 
 MAX_LENGTH = 4096
 END_OF_DOCUMENT = 2
-# Encoded words that one Python worker remembers during a task, and from one task to the next; past
-# this it starts afresh. Spark reuses workers for other jobs, where what they remember only takes memory.
+# Encoded words that one Python worker remembers during a task, and from one task to the next; past this it
+# keeps the most used. Spark reuses workers for other jobs, where what they remember only takes memory.
 REMEMBERED_WORDS = 2_000_000
 KEPT_WORDS = 200_000
 
@@ -36,7 +36,8 @@ class WordEncoder:
     """Encodes texts with a vocabulary whose tokens never cross a space, each distinct word once.
 
     Words recur, so most of them only cost a lookup. ``ids`` holds the token
-    ids of all words met so far, end to end; word i's begin at ``first[i]``.
+    ids of all words remembered, end to end; word i's begin at ``first[i]``.
+    ``uses`` counts how often each word was met.
     """
 
     def __init__(self, path: str) -> None:
@@ -45,17 +46,23 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.mark_id, self.mark = max((i, str(t)) for i, t in (
             (i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items()))
-        self.forget()
-
-    def forget(self) -> None:
+        split = self.tokenizer.pre_tokenizer
+        self.signs_apart = split is not None and all(len(split.pre_tokenize_str(t)) == 2 for t in ("a,", "a."))
         self.places: dict[str, int] = {}
         self.ids = np.zeros(0, dtype=np.uint32)
         self.first = np.zeros(1, dtype=np.int64)
+        self.uses = np.zeros(0, dtype=np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        new = set(words).difference(self.places)
-        if not new:
-            return
+        """Remember the ids of new ``words``.
+
+        If the vocabulary splits a comma or full stop from the letter before it, a word that ends so has the ids
+        of the rest and of the sign.
+        """
+        new = set(words)
+        signed = [w for w in new if w.endswith((",", ".")) and w[-2:-1].isascii() and w[-2:-1].isalpha()] if self.signs_apart else []
+        if signed:
+            new = new.difference(signed).union([w[:-1] for w in signed], ",.").difference(self.places)
         # A hundred or so words go through the tokenizer as one text, with a special token after each.
         marked = [w for w in new if self.mark in w]
         plain = list(new.difference(marked))
@@ -63,31 +70,53 @@ class WordEncoder:
         found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         ids = np.concatenate([*found, np.zeros(0, np.uint32)])
         ends = np.flatnonzero(ids == self.mark_id)
-        lengths = np.diff(ends, prepend=-1) - 1
         rest = [self.tokenizer.encode(w, add_special_tokens=False).ids for w in marked]
-        self.places.update(zip(plain + marked, range(len(self.places), len(self.places) + len(new))))
-        self.ids = np.concatenate([self.ids, np.delete(ids, ends), np.array([i for x in rest for i in x], np.uint32)])
-        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum([*lengths, *(len(x) for x in rest)])])
-
-    def rest(self) -> None:
-        """End a task."""
-        if len(self.places) > KEPT_WORDS:
-            self.forget()
+        self._add(plain, np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+        self._add(marked, np.array([i for x in rest for i in x], np.uint32), np.array([len(x) for x in rest], np.int64))
+        if signed:
+            ids, ends = self._ids_of(np.array([(self.places[w[:-1]], self.places[w[-1]]) for w in signed]).ravel())
+            self._add(signed, ids, np.diff(ends[1::2], prepend=0))
+
+    def _add(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.places.update(zip(words, range(len(self.places), len(self.places) + len(words))))
+        self.ids = np.concatenate([self.ids, ids])
+        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(lengths)])
+
+    def _ids_of(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of the words with the numbers ``at``, end to end, and where each word's end."""
+        first, n = self.first[at], self.first[at + 1] - self.first[at]
+        ends = np.cumsum(n)
+        return self.ids[np.repeat(first - ends + n, n) + np.arange(n.sum())], ends
+
+    def rest(self, kept_words: int = KEPT_WORDS) -> None:
+        """End a task: remember no more than the ``kept_words`` words used most."""
+        if len(self.places) > kept_words:
+            kept = np.sort(np.argsort(-self.uses, kind="stable")[:kept_words])
+            words = list(self.places)
+            self.places = {words[i]: place for place, i in enumerate(kept.tolist())}
+            self.ids, ends = self._ids_of(kept)
+            self.first = np.concatenate([[0], ends])
+            # Older uses count less, so that words of other texts can take their place.
+            self.uses = self.uses[kept] // 2
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text and the id that ends a document; a null text has only the latter."""
         if len(self.places) > REMEMBERED_WORDS:
-            self.forget()
+            self.rest()
         words = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        self._learn(list(chain.from_iterable(words)))
-        out = []
-        for own in words:
-            at = np.fromiter(map(self.places.__getitem__, own), np.int64, len(own))
-            first, n = self.first[at], self.first[at + 1] - self.first[at]
-            ends = np.cumsum(n)
-            ids = self.ids[np.repeat(first - ends + n, n) + np.arange(ends[-1])]
-            out.append(np.append(ids, np.uint32(END_OF_DOCUMENT)))
-        return out
+        flat = list(chain.from_iterable(words))
+        at = np.fromiter(map(self.places.get, flat, repeat(-1)), np.int64, len(flat))
+        unknown = np.flatnonzero(at < 0)
+        if len(unknown):
+            missing = [flat[i] for i in unknown.tolist()]
+            self._learn(missing)
+            at[unknown] = [self.places[w] for w in missing]
+        met = np.bincount(at, minlength=len(self.places))
+        met[:len(self.uses)] += self.uses
+        self.uses = met
+        ids, ends = self._ids_of(at)
+        last = ends[np.cumsum([len(own) for own in words], dtype=np.int64) - 1]
+        return [np.append(own, np.uint32(END_OF_DOCUMENT)) for own in np.split(ids, last)[:-1]]
 
 
 @lru_cache(maxsize=1)

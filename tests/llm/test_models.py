@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from qastar.llm.main_text import StyleTreeOptions, extract_main_text, main_text
 from qastar.llm.nearest import NearestOptions, chi_square_quantile, nearest_neighbours
-from qastar.llm.packing import pack, piece_lengths
+from qastar.llm.packing import WordEncoder, pack, piece_lengths
 from qastar.llm.segmentation import Lattice, decode, decoded, pieces, sample_segmentations, segment
 from qastar.llm.suffix_tree import score_texts
 from qastar.llm.web_archive import make_seekable, read_archives, write_archives
@@ -98,6 +98,16 @@ def test_packing_round_trip(spark):
     assert pack(docs.limit(0), path).count() == 0
 
 
+def test_encoder_keeps_the_words_used_most():
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["one two two three\nthree three four", None, "", "<|endoftext|> four three two", "İ. Four, it's. e.g., <|endoftext|>a. 3. é, ., x.,"]
+    first = [ids.tolist() for ids in encoder.encode(texts)]
+    assert first == [[*encoder.tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for t in texts]
+    encoder.rest(kept_words=2)
+    assert set(encoder.places) == {"three", "two"}
+    assert [ids.tolist() for ids in encoder.encode(texts)] == first and encoder.encode([]) == []
+
+
 def test_archives_round_trip(spark):
     page = "<p>" + "same page é " * 20
     rows = [(5, "http://a/\n x", page), (3, None, page), (9, "u", page), (1, "u", "short"), (2, "u", "short"), (4, "u", None),
