@@ -67,3 +67,10 @@ def test_report_copies_only_rows_of_groups_with_several_ids(spark):
 
 def test_a_joined_key_with_many_rows_is_split(spark):
     assert prepare(spark).conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes") == "64m"
+
+
+def test_a_shuffle_starts_with_many_partitions_whatever_the_session_has(spark):
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) == 8
+    counted = prepare(spark).range(100).groupBy("id").count()
+    assert "hashpartitioning(id#" in (plan := counted._jdf.queryExecution().executedPlan().toString()) and ", 400)" in plan
+    assert counted.rdd.getNumPartitions() <= 8
