@@ -35,7 +35,7 @@ _LIKE_THE_END = re.compile(r"(?<![^\x20\x09-\x0D])\x03+(?![^\x20\x09-\x0D])")
 
 # A word's number takes 21 bits, so three of them fit in a window of 64.
 _LETTER_BITS, _WORD_BITS = 8, 21
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,8 @@ WHITE_SPACE = np.zeros(256, dtype=bool)
 WHITE_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Hashing takes some fifty bytes for each byte of text, so it goes through so many words at a time.
+_WORDS_AT_ONCE = 1 << 15
 _BYTE_CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 
 
@@ -26,6 +28,13 @@ def _powers(n: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
+def _word_hashes(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The hashes of words that stand end to end: each sums its bytes' codes, times a power for their place in the word."""
+    first = np.cumsum(lengths) - lengths
+    place = np.arange(len(data)) - np.repeat(first, lengths)
+    return mixed(np.add.reduceat(_BYTE_CODES[data] * _powers(int(lengths.max()))[place], first))
+
+
 @dataclass(frozen=True)
 class HashedWords:
     """Words of a list of texts, in order.
@@ -59,14 +68,11 @@ def hash_words(texts: list[str | None], small_letters: bool = False) -> HashedWo
     edges = np.flatnonzero(np.diff(np.concatenate([[False], in_word])))
     start, end = edges[::2], edges[1::2]
     text_of = np.searchsorted(first_byte, start, side="right") - 1
-    hashes = np.zeros(0, dtype=np.uint64)
-    if len(start):
-        # A word's hash sums its bytes' codes, each times a power for its place in the word.
-        lengths = end - start
-        first = np.concatenate([[0], np.cumsum(lengths)[:-1]])
-        place = np.arange(lengths.sum()) - np.repeat(first, lengths)
-        codes = _BYTE_CODES[data[in_word]] * _powers(int(lengths.max()))[place]
-        hashes = mixed(np.add.reduceat(codes, first))
+    hashes = np.zeros(len(start), dtype=np.uint64)
+    for i in range(0, len(start), _WORDS_AT_ONCE):
+        own = slice(i, i + _WORDS_AT_ONCE)
+        span = slice(start[own][0], end[own][-1])
+        hashes[own] = _word_hashes(data[span][in_word[span]], end[own] - start[own])
     return HashedWords(encoded, data, first_byte, start, end, text_of, hashes)
 
 

@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 import zlib
 
 import pytest
@@ -13,6 +14,7 @@ import pytest
 from qastar.llm.hard_negatives import NegativeOptions, hard_negatives
 from qastar.llm.resampling import ResamplingOptions, resampling_scores, run_codes
 from qastar.llm.url_filter import PAGE_RULES, BloomOptions, UrlRule, url_verdicts
+from qastar.llm.words import hash_words
 
 URLS = [
     "https://www.Spam.example.net/buy/", "http://spam.example.net/buy?utm_source=feed#top", "http://spam.example.net/buy?b=2&a=1",
@@ -63,6 +65,16 @@ def plain_runs(text: str | None) -> tuple[int, list[int]]:
     return len(words), [zlib.crc32(" ".join(words[i:i + n]).encode()) for n in (1, 2, 3) for i in range(len(words) - n + 1)]
 
 
+def test_hashing_many_words_takes_little_memory():
+    text = " ".join(f"word{i % 50_000}" for i in range(300_000))
+    tracemalloc.start()
+    hashes = hash_words([text]).hashes
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(set(hashes.tolist())) == 50_000 and (hashes[:50_000] == hashes[-50_000:]).all()
+    assert peak < 16 * len(text)
+
+
 def test_runs_of_words_match_a_plain_count():
     for text in ["", " ", "one", "One  two", "a-b_c É É\x85é\n\n1.5 Ünï x", "a " * 300, None, "😀, 中文 。", "x" * 100_000]:
         assert sorted(run_codes(text and text.encode())) == sorted(plain_runs(text)[1])
