@@ -71,6 +71,6 @@ def test_a_joined_key_with_many_rows_is_split(spark):
 
 def test_a_shuffle_starts_with_many_partitions_whatever_the_session_has(spark):
     assert int(spark.conf.get("spark.sql.shuffle.partitions")) == 8
-    counted = prepare(spark).range(100).groupBy("id").count()
-    assert "hashpartitioning(id#" in (plan := counted._jdf.queryExecution().executedPlan().toString()) and ", 400)" in plan
+    counted = prepare(spark).range(100).groupBy((F.col("id") % 7).alias("key")).count()
+    assert ", 400), ENSURE_REQUIREMENTS" in counted._jdf.queryExecution().executedPlan().toString()
     assert counted.rdd.getNumPartitions() <= 8
